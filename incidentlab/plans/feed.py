@@ -281,4 +281,4 @@ def score_feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0.0).alias("suicide"),
     )
     ready = features.index_categories(rows, indexer).transform(features.assemble_features, FEATURES)
-    return models.predict(model.bestModel, ready).select("eventid", "probability", "prediction")
+    return models.predict(model.best_model, ready).select("eventid", "probability", "prediction")

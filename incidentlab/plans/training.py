@@ -7,6 +7,8 @@ leaks the answer, so only ``assemble_features`` still packs all 14).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,14 +240,14 @@ def tuned_logistic_model(spark: SparkSession, data_dir: str):
     """Best grid point of the logistic regression search, refit on all training rows."""
     train, _ = _parts(spark, data_dir)
     model, _ = models.tune_logistic(train)
-    return model.bestModel
+    return model.best_model
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the tuned logistic regression."""
     train, test = _parts(spark, data_dir)
     model, _ = models.tune_logistic(train)
-    return models.predict(model.bestModel, test).select("eventid", "probability", "prediction")
+    return models.predict(model.best_model, test).select("eventid", "probability", "prediction")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,11 +282,14 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         train = encoder.transform(train_rows).select("eventid", "features", "label", "fold")
         test = encoder.transform(test_rows).select("eventid", "features", "label")
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        lr, lr_grid = models.tune_logistic(train)
-        mlp, mlp_grid = models.tune_mlp(train)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            lr_search = pool.submit(models.tune_logistic, train)
+            mlp_search = pool.submit(models.tune_mlp, train)
+            lr, lr_grid = lr_search.result()
+            mlp, mlp_grid = mlp_search.result()
         lr_grid.write.parquet(f"{out}/logistic_grid")
         mlp_grid.write.parquet(f"{out}/mlp_grid")
-        best = {models.LOGISTIC_NAME: lr.bestModel, models.MLP_NAME: mlp.bestModel}
+        best = {models.LOGISTIC_NAME: lr.best_model, models.MLP_NAME: mlp.best_model}
         for name, model in best.items():
             models.predict(model, test).withColumn("model", F.lit(name)).write.mode("append").parquet(
                 f"{out}/test_predictions"

@@ -32,8 +32,8 @@ FEED_FIELDS = (
 
 # One CSV field: quoted with doubled inner quotes, or unquoted without commas and quotes.
 FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\z"
-FIELD_SPLIT_PATTERN = rf"(?:^|,)({FIELD_PATTERN})"
+# The same field with possessive quantifiers: the JVM scans each field once, never backtracks.
+FIELD_SPLIT_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 EVENTID_PATTERN = r"^[0-9]{1,18}$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -56,27 +56,29 @@ PARSED_COLUMNS = (
 )
 
 
-def _field_value(fields: Column, i: int) -> Column:
-    raw = F.get(fields, i)
-    unquoted = F.when(
-        raw.startswith('"'),
-        F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"'),
-    ).otherwise(raw)
-    return F.when(unquoted != "", unquoted)
+def _unquote(f: Column) -> Column:
+    """Field text without its enclosing quotes and with doubled quotes undone; '' becomes NULL."""
+    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
+    text = F.when(f.startswith('"'), inner).otherwise(f)
+    return F.when(text != "", text)
 
 
 def parse_feed_lines(df: DataFrame, line_col: str = "raw_line") -> DataFrame:
-    """Add the text of every field (``f_<name>``), typed values and ``reason``.
+    """Add the typed fields of every line and ``reason``.
 
-    ``reason`` is NULL for a valid line, else the first rule it breaks:
-    'bad_quoting', 'field_count', 'bad_eventid', 'bad_date', 'bad_count' or
-    'bad_success'.
+    The line is split once with a single regular expression; it is well
+    formed exactly when its fields joined by commas give the line back
+    (a stray or unclosed quote makes the split skip characters).  ``reason``
+    is NULL for a valid line, else the first rule it breaks: 'bad_quoting',
+    'field_count', 'bad_eventid', 'bad_date', 'bad_count' or 'bad_success'.
     """
     line = F.col(line_col)
-    well_formed = line.rlike(LINE_PATTERN)
-    fields = F.when(well_formed, F.regexp_extract_all(line, F.lit(FIELD_SPLIT_PATTERN), 1))
-    df = df.withColumn("_fields", fields)
-    texts = {f"f_{name}": _field_value(F.col("_fields"), i) for i, name in enumerate(FEED_FIELDS)}
+    fields = F.regexp_extract_all(line, F.lit(FIELD_SPLIT_PATTERN), 1)
+    df = df.withColumn("_fields", fields).withColumn(
+        "_well_formed", F.coalesce(F.array_join(F.col("_fields"), ",") == line, F.lit(False))
+    )
+    df = df.withColumn("_values", F.transform(F.col("_fields"), _unquote))
+    texts = {f"f_{name}": F.get(F.col("_values"), i) for i, name in enumerate(FEED_FIELDS)}
     df = df.withColumns(texts)
     eventid, date = F.col("f_eventid"), F.col("f_event_date")
     nkill, nwound, success = F.col("f_nkill"), F.col("f_nwound"), F.col("f_success")
@@ -86,7 +88,7 @@ def parse_feed_lines(df: DataFrame, line_col: str = "raw_line") -> DataFrame:
         return c.isNull() | c.rlike(COUNT_PATTERN)
 
     reason = (
-        F.when(~well_formed, F.lit("bad_quoting"))
+        F.when(~F.col("_well_formed"), F.lit("bad_quoting"))
         .when(F.size("_fields") != len(FEED_FIELDS), F.lit("field_count"))
         .when(eventid.isNull() | ~eventid.rlike(EVENTID_PATTERN), F.lit("bad_eventid"))
         .when(event_date.isNull(), F.lit("bad_date"))
@@ -108,7 +110,7 @@ def parse_feed_lines(df: DataFrame, line_col: str = "raw_line") -> DataFrame:
             "success": success.try_cast("int"),
             "summary": F.col("f_summary"),
         }
-    ).drop("_fields", *texts.keys())
+    ).drop("_fields", "_well_formed", "_values", *texts.keys())
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,13 @@ restarting it resumes where it stopped without losing or repeating rows:
 
 * append-only results go to Parquet file sinks, whose commit log makes each
   micro-batch visible exactly once;
-* running aggregates are written per micro-batch with ``foreachBatch`` into
-  ``batch=<id>`` folders of a change table.  A replayed batch overwrites its
-  own folder, and the current state is the latest row of every key.
+* "first row per key" results and running aggregates are written per
+  micro-batch with ``foreachBatch`` into ``batch=<id>`` folders.  A replayed
+  batch overwrites its own folder; for aggregates the current state is the
+  latest row of every key.
+
+Everything runs in the JVM: state lives in Spark's state store and no Python
+worker is involved.
 
 Parsing and validation are the batch functions of ``incidentlab.sources.feed``,
 so the stream and the batch ingest agree line for line.
@@ -16,14 +20,12 @@ so the stream and the batch ingest agree line for line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from incidentlab.functions.parsing import utc_date
 from incidentlab.sources import feed as feed_source
@@ -91,40 +93,59 @@ def read_revision_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 # --------------------------------------------------------------------------- first row per key
 
+FIRST_SEEN = "_first_seen"
+LAST_SEEN = "_last_seen"
 
-def _first_row(order_col: str):
-    """State function: emit the first row of a key (smallest ``order_col``) once, ever."""
-
-    def first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if state.exists or pdf.empty:
-                continue
-            cand = pdf.loc[[pdf[order_col].idxmin()]]
-            if best is None or cand[order_col].iloc[0] < best[order_col].iloc[0]:
-                best = cand
-        if best is not None and not state.exists:
-            state.update((int(best[order_col].iloc[0]),))
-            yield best
 
-    return first_row
+def first_per_key(stream: DataFrame, key: str, order_col: str = "feed_id") -> DataFrame:
+    """Running first row of every key: the row with the smallest ``order_col``.
+
+    A streaming aggregation (run in update mode) keeps, per key, the
+    earliest row and the micro-batch times at which the key was first and
+    last seen.  A key whose first and last sighting are the same micro-batch
+    is new in that batch; ``write_first_rows`` passes on exactly those rows,
+    so every key is passed on once, with its smallest ``order_col`` among the
+    rows of its first micro-batch.  ``min_by`` is a partial aggregate and the
+    micro-batch time is fixed per batch (and kept on replay), so the result is
+    the same whatever the partitioning or a restart.
+    """
+    columns = [c for c in stream.columns if c != key]
+    seen = stream.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy(key).agg(
+        F.min_by(F.struct(*columns), F.col(order_col)).alias("row"),
+        F.min("_seen").alias(FIRST_SEEN),
+        F.max("_seen").alias(LAST_SEEN),
+    )
 
 
-def first_per_key(stream: DataFrame, key: str, order_col: str = "feed_id") -> DataFrame:
-    """Pass on the first row of every key (smallest ``order_col`` in its batch), drop later ones.
+def write_first_rows(
+    firsts: DataFrame,
+    key: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    transform=None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append the rows of keys first seen in each micro-batch to a Parquet table.
 
-    Keys seen in earlier micro-batches are remembered in the state store, so
-    the choice survives restarts; within a micro-batch the smallest
-    ``order_col`` wins, which makes the result independent of how rows are
-    spread over tasks.
+    Each micro-batch is written to its own ``batch=<id>`` folder and a replayed
+    batch overwrites it, so output is exactly once.  ``transform`` (a
+    DataFrame -> DataFrame function) is applied to the new rows first.
     """
-    state_schema = T.StructType([T.StructField(order_col, T.LongType())])
-    columns = [f.name for f in PARSED_SCHEMA.fields]
-    payload = stream.select(*columns, *([key] if key not in columns else []))
-    out_schema = T.StructType(PARSED_SCHEMA.fields + ([T.StructField(key, T.StringType())] if key not in columns else []))
-    return payload.groupBy(key).applyInPandasWithState(
-        _first_row(order_col), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col(FIRST_SEEN) == F.col(LAST_SEEN)).select(key, "row.*")
+        if transform is not None:
+            new = transform(new)
+        new.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+
+    writer = (
+        firsts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write_batch)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def valid_feed_stream(raw: DataFrame) -> DataFrame:
@@ -133,8 +154,8 @@ def valid_feed_stream(raw: DataFrame) -> DataFrame:
 
 
 def first_valid_lines(raw: DataFrame) -> DataFrame:
-    """Valid lines with repeats (equal raw text) removed, the earliest delivery kept."""
-    return first_per_key(valid_feed_stream(raw), "raw_line").drop("raw_line")
+    """Running first delivery of every distinct valid line (write with ``write_first_rows``)."""
+    return first_per_key(valid_feed_stream(raw), "raw_line")
 
 
 # --------------------------------------------------------------------------- sinks
@@ -185,10 +206,13 @@ def current_state(spark: SparkSession, table_dir: str, keys: Sequence[str], sche
 
 
 def ingest_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid lines once each (earliest delivery), and every invalid line with its reason."""
+    """Running first delivery of every valid line, and every invalid line with its reason."""
     parsed = feed_source.parse_feed_lines(raw)
-    valid = first_per_key(feed_source.valid_lines(parsed), "raw_line").drop("raw_line")
-    return valid, feed_source.invalid_lines(parsed)
+    return first_per_key(feed_source.valid_lines(parsed), "raw_line"), feed_source.invalid_lines(parsed)
+
+
+def drop_line_text(rows: DataFrame) -> DataFrame:
+    return rows.select(*PARSED_SCHEMA.fieldNames())
 
 
 def counts_by_year(raw: DataFrame) -> DataFrame:
@@ -242,17 +266,16 @@ def windowed_counts(raw: DataFrame, watermark: str = "7 days", window: str = "1
     )
 
 
-def late_arrivals(raw: DataFrame, days: int = 7) -> DataFrame:
-    """Valid first deliveries that arrive more than ``days`` days after the incident."""
-    lines = first_valid_lines(raw)
+def late_lines(rows: DataFrame, days: int = 7) -> DataFrame:
+    """Of parsed first deliveries, those arriving more than ``days`` days after the incident."""
     days_late = F.datediff(utc_date("received_at"), F.col("event_date"))
-    return lines.withColumn("days_late", days_late.cast("int")).filter(F.col("days_late") > days).select(
+    return rows.withColumn("days_late", days_late.cast("int")).filter(F.col("days_late") > days).select(
         "feed_id", "eventid", "event_date", "received_at", "days_late"
     )
 
 
 def dedupe_feed(raw: DataFrame) -> DataFrame:
-    """The first valid line of every eventid; later lines for it are dropped."""
+    """Running first valid line of every eventid (write with ``write_first_rows``)."""
     return first_per_key(valid_feed_stream(raw).drop("raw_line"), "eventid")
 
 
