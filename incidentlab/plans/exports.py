@@ -7,6 +7,8 @@ jobs will read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,9 @@ CLEAN_SCHEMA = T.StructType(
 
 MATRIX_SCHEMA = "column_name string, casualties double, nkill double, nwound double"
 
+# Report jobs of the profiling job that run at the same time.
+REPORT_CONCURRENCY = 4
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_incidents(incident_digest(spark, data_dir))
@@ -102,6 +107,9 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     while every report is computed and written as Parquet, writes the
     correlation matrix as one labelled CSV and the cleaned rows as a CSV
     folder (failing if it exists), then returns the cleaned rows as written.
+    The reports are independent Spark jobs over the same cached table and
+    are submitted a few at a time, so small report jobs overlap instead of
+    leaving the cluster idle between them.
     """
     out = fresh_dir(spark, "eda_report_job")
     clean = _clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,10 +133,16 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "iqr_outliers": distributions.iqr_outliers(clean),
             "correlation_matrix": distributions.correlation_matrix(clean),
         }
-        for name, table in report_tables.items():
-            table.write.parquet(f"{out}/reports/{name}")
-        csv_io.write_matrix_csv(report_tables["correlation_matrix"], f"{out}/correlation_matrix", distributions.MEASURES)
-        csv_io.write_csv(clean, f"{out}/clean")
+        writes = [lambda n=name, t=table: t.write.parquet(f"{out}/reports/{n}") for name, table in report_tables.items()]
+        writes.append(
+            lambda: csv_io.write_matrix_csv(
+                report_tables["correlation_matrix"], f"{out}/correlation_matrix", distributions.MEASURES
+            )
+        )
+        writes.append(lambda: csv_io.write_csv(clean, f"{out}/clean"))
+        with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         clean.unpersist()
     return csv_io.read_csv(spark, f"{out}/clean", CLEAN_SCHEMA)

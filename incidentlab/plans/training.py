@@ -253,9 +253,15 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (0.01, L2) against a (10, 5) network on the same test rows."""
     train, test = _parts(spark, data_dir)
-    lr = models.fit_logistic(train, 0.01, 0.0)
-    mlp = models.fit_mlp(train, (10, 5))
-    return models.compare_models({models.LOGISTIC_NAME: lr, models.MLP_NAME: mlp}, test)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            lr = pool.submit(models.fit_logistic, train, 0.01, 0.0)
+            mlp = pool.submit(models.fit_mlp, train, (10, 5))
+            fitted = {models.LOGISTIC_NAME: lr.result(), models.MLP_NAME: mlp.result()}
+    finally:
+        train.unpersist()
+    return models.compare_models(fitted, test)
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
