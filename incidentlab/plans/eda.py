@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incidentlab.operators import cleaning, distributions, reports
 from incidentlab.operators.quality import fill_region_from_lookup as _fill_region
-from incidentlab.plans.sql_text import CAST_DIGEST_SELECT, CLEAN_DIGEST_CTE, month_sql
+from incidentlab.plans.sql_text import CAST_DIGEST_SELECT, CLEAN_DIGEST_CTE, decimal_sql, month_sql
 from incidentlab.sources.tables import country_lookup, incident_digest
 
 
@@ -371,3 +371,25 @@ SELECT incident_id, country, coalesce(region, ref.r) AS region,
          AS region_source
 FROM incident_digest
 LEFT JOIN ref ON lower(trim(country, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) = ref.k"""
+
+
+# Columns of the cleaned extract covered by describe_columns, with their kind.
+_DESCRIBED = (
+    ("incident_id", "number"), ("year", "number"), ("date", "text"), ("country", "text"), ("region", "text"),
+    ("attacktype", "text"), ("nkill", "number"), ("nwound", "number"), ("casualties", "number"),
+    ("source", "text"), ("notes", "text"),
+)
+
+
+def _describe_sql(position: int, name: str, kind: str) -> str:
+    value = f"CAST({name} AS DOUBLE)" if kind == "number" else decimal_sql(name)
+    return (
+        f"SELECT {position} AS position, '{name}' AS column_name, count({name}) AS count, avg({value}) AS mean, "
+        f"stddev_samp({value}) AS stddev, CAST(min({name}) AS VARCHAR) AS min, CAST(max({name}) AS VARCHAR) AS max "
+        "FROM clean"
+    )
+
+
+DESCRIBE_COLUMNS_SQL = CLEAN_DIGEST_CTE + "\n" + "\nUNION ALL ".join(
+    _describe_sql(i + 1, name, kind) for i, (name, kind) in enumerate(_DESCRIBED)
+)

@@ -162,3 +162,29 @@ checks AS (
 )
 SELECT eventid, list_filter(r, lambda x: x IS NOT NULL) AS reasons FROM checks
 WHERE len(list_filter(r, lambda x: x IS NOT NULL)) > 0"""
+
+
+# Columns of the raw records in table order: (name, kind) with kind text, float or other.
+_RECORD_COLUMNS = (
+    ("eventid", "other"), ("iyear", "other"), ("imonth", "other"), ("iday", "other"), ("approxdate", "text"),
+    ("extended", "other"), ("country", "other"), ("country_txt", "text"), ("region", "other"),
+    ("region_txt", "text"), ("provstate", "text"), ("city", "text"), ("latitude", "float"),
+    ("longitude", "float"), ("attacktype1_txt", "text"), ("targtype1_txt", "text"), ("weaptype1_txt", "text"),
+    ("nkill", "text"), ("nwound", "text"), ("property", "text"), ("suicide", "text"), ("success", "text"),
+    ("summary", "text"), ("ingested_at", "other"), ("source_file", "text"),
+)
+
+
+def _profile_sql(position: int, name: str, kind: str) -> str:
+    present = f"(CASE WHEN NOT isnan({name}) THEN {name} END)" if kind == "float" else name
+    blanks = f"count(*) FILTER (WHERE {trim_sql(name)} = '')" if kind == "text" else "0"
+    return (
+        f"SELECT {position} AS position, '{name}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {present} IS NULL) AS null_count, CAST({blanks} AS BIGINT) AS blank_count, "
+        f"count(DISTINCT {present}) AS distinct_count FROM incident_records"
+    )
+
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL ".join(
+    _profile_sql(i + 1, name, kind) for i, (name, kind) in enumerate(_RECORD_COLUMNS)
+)
