@@ -8,6 +8,7 @@ plain SQL over the same tables; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incidentlab.operators import cleaning, distributions, reports
 from incidentlab.operators.quality import fill_region_from_lookup as _fill_region
@@ -181,6 +182,40 @@ SELECT country, year, count(*) AS incident_count, sum(casualties) AS total_casua
 FROM clean GROUP BY country, year ORDER BY country, year NULLS FIRST"""
 
 
+def attack_type_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per (attack type, region) of the cleaned extract, the breakdown behind a stacked bar chart.
+
+    Long form, one row per pair that occurs (NULL region is its own group),
+    so the width does not grow with the number of regions.
+    """
+    return reports.group_summary(
+        clean_digest(spark, data_dir),
+        ["attacktype", "region"],
+        {"count": F.count(F.lit(1))},
+        [F.col("attacktype").asc(), F.col("count").desc(), F.col("region").asc_nulls_first()],
+    )
+
+
+ATTACK_TYPE_BY_REGION_SQL = CLEAN_DIGEST_CTE + """
+SELECT attacktype, region, count(*) AS count FROM clean GROUP BY attacktype, region
+ORDER BY attacktype, count DESC, region NULLS FIRST"""
+
+
+def monthly_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per region and calendar month of the incident date, pooled over years."""
+    return reports.group_summary(
+        clean_digest(spark, data_dir),
+        ["region", "month"],
+        {"count": F.count(F.lit(1))},
+        [F.col("region").asc_nulls_first(), F.col("month").asc_nulls_first()],
+    )
+
+
+MONTHLY_TREND_BY_REGION_SQL = CLEAN_DIGEST_CTE + """
+SELECT region, month, count(*) AS count FROM clean GROUP BY region, month
+ORDER BY region NULLS FIRST, month NULLS FIRST"""
+
+
 # --------------------------------------------------------------------------- distributions
 
 _VALUES_CTE = """,
