@@ -23,7 +23,7 @@ from incidentlab.operators.cleaning import ML_FILL, ML_NUMERIC, ML_TYPES, cast_c
 CATEGORY_COLUMNS = ("country_txt", "region_txt", "city", "attacktype1_txt", "targtype1_txt", "weaptype1_txt")
 INDEXED_COLUMNS = tuple(f"{c}_indexed" for c in CATEGORY_COLUMNS)
 
-# Model inputs in the original job's order; the outcome flag comes last.
+# The full model input layout; the outcome flag comes last.
 ALL_FEATURES = (
     "iyear", "imonth", "iday", *INDEXED_COLUMNS, "nkill", "nwound", "property", "suicide", "success",
 )

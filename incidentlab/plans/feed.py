@@ -166,7 +166,8 @@ def latest_revision_state(revisions: DataFrame) -> DataFrame:
     """Per incident: last non-NULL value of each corrected field, retraction, count, time.
 
     Revisions are ordered by ``revised_at`` then ``revision_id`` whatever
-    batch delivered them; a revision delivered twice counts once.  Every
+    batch delivered them; a revision delivered twice (an exact copy) counts
+    once.  Every
     value is a ``max_by`` partial aggregate, so an incident with very many
     revisions is reduced on each partition before the shuffle.
     """
@@ -176,7 +177,7 @@ def latest_revision_state(revisions: DataFrame) -> DataFrame:
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
 
     return (
-        revisions.dropDuplicates(["revision_id"])
+        revisions.distinct()
         .groupBy("eventid")
         .agg(
             last_set("nkill").alias("rev_nkill"),

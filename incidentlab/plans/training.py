@@ -1,8 +1,8 @@
 """Classification jobs over the incident records: encode, split, train, tune, score.
 
 The label is the outcome flag ``success``; features are the 13 other model
-inputs of the original job (its 14th input was the label itself, which
-leaks the answer, so only ``assemble_features`` still packs all 14).
+inputs.  The full 14-input layout also carries the outcome itself, which
+leaks the answer, so only ``assemble_features`` still packs all 14.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's 14 model inputs, in its order, as one array per incident."""
+    """The full 14-input layout (outcome last) as one array per incident."""
     df = model_inputs(spark, data_dir).transform(features.assemble_features, ALL_FEATURES)
     return df.select("eventid", features.features_as_array("features").alias("features"))
 
