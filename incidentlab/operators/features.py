@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,7 +149,3 @@ def train_test_split(df: DataFrame, key: str = "eventid") -> tuple[DataFrame, Da
 def feature_pipeline(cols: Sequence[str] = CATEGORY_COLUMNS, feature_cols: Sequence[str] = FEATURES) -> Pipeline:
     """Indexer and assembler as one pipeline, for fitting on training rows only."""
     return Pipeline(stages=[category_indexer(cols), VectorAssembler(inputCols=list(feature_cols), outputCol="features")])
-
-
-def fitted_indexer(model: PipelineModel) -> StringIndexerModel:
-    return next(s for s in model.stages if isinstance(s, StringIndexerModel))

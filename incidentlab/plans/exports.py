@@ -18,7 +18,7 @@ from incidentlab.operators import cleaning, distributions, reports
 from incidentlab.plans.eda import CORRELATION_MATRIX_SQL
 from incidentlab.plans.sql_text import CLEAN_DIGEST_CTE, trim_sql
 from incidentlab.sources import csv as csv_io
-from incidentlab.sources.tables import incident_digest
+from incidentlab.sources.tables import INCIDENT_DIGEST, incident_digest, table_path
 from incidentlab.sources.workspace import fresh_dir
 
 # Declared types of the cleaned extract, used to read written CSV back.
@@ -103,7 +103,7 @@ EXPORT_CLEAN_BY_YEAR_SQL = CLEAN_DIGEST_CTE + "\nSELECT * FROM clean"
 def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling job end to end.
 
-    Reads the extract, cleans it once and keeps it in memory and on disk
+    Reads the extract with its declared schema, cleans it once and keeps it in memory and on disk
     while every report is computed and written as Parquet, writes the
     correlation matrix as one labelled CSV and the cleaned rows as a CSV
     folder (failing if it exists), then returns the cleaned rows as written.
@@ -112,7 +112,8 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     leaving the cluster idle between them.
     """
     out = fresh_dir(spark, "eda_report_job")
-    clean = _clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    extract = spark.read.schema(csv_io.DIGEST_SCHEMA).parquet(table_path(data_dir, INCIDENT_DIGEST))
+    clean = cleaning.clean_incidents(extract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report_tables = {
             "describe_columns": reports.describe_columns(clean, [c for c in clean.columns if c != "month"]),
