@@ -125,6 +125,7 @@ def write_first_rows(
     checkpoint_dir: str,
     transform=None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the rows of keys first seen in each micro-batch to a Parquet table.
 
@@ -145,7 +146,7 @@ def write_first_rows(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, firsts.sparkSession, state_partitions)
 
 
 def valid_feed_stream(raw: DataFrame) -> DataFrame:
@@ -160,16 +161,48 @@ def first_valid_lines(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- sinks
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions.
+
+    A stateful query takes its partition count from the session when it first
+    starts and keeps it in its checkpoint for life, so it should match the
+    expected state size rather than whatever the session happens to use.  The
+    query copies the session's settings when it starts; the session's own
+    value is restored straight after.
+    """
+    if state_partitions is None:
+        return writer.start(path) if path else writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+
+def append_to_table(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append a stream to a Parquet table; the sink's commit log gives exactly-once output."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(table_dir)
+    return _start(writer, stream.sparkSession, state_partitions, table_dir)
 
 
 def upsert_changes(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the rows an aggregation changed in each micro-batch to a change table.
 
@@ -187,7 +220,7 @@ def upsert_changes(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, stream.sparkSession, state_partitions)
 
 
 def current_state(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
