@@ -260,10 +260,8 @@ def score_feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     Category values are indexed with the records' dictionaries; unseen or
     missing values (the feed carries no target type) get the dictionary size.
     """
-    records = incident_records(spark, data_dir)
-    indexer = features.fit_category_index(records, CATEGORY_COLUMNS)
-    train = training.model_table(spark, data_dir).filter(F.col("split") == "train")
-    model, _ = models.tune_logistic(train)
+    indexer = features.fit_category_index(incident_records(spark, data_dir), CATEGORY_COLUMNS)
+    model = training.tuned_logistic_model(spark, data_dir)
     incidents = new_feed_incidents(spark, data_dir)
     rows = incidents.select(
         "eventid",
@@ -282,4 +280,4 @@ def score_feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0.0).alias("suicide"),
     )
     ready = features.index_categories(rows, indexer).transform(features.assemble_features, FEATURES)
-    return models.predict(model.best_model, ready).select("eventid", "probability", "prediction")
+    return models.predict(model, ready).select("eventid", "probability", "prediction")
