@@ -1,10 +1,10 @@
 """Where jobs put the tables they write.
 
-Outputs and lineage cuts go below the shared folder named by the session's
-``spark.checkpoint.dir`` setting, so every executor can read them back.  When
-the setting is absent and Spark runs in local mode (tests, a laptop), a fresh
-folder is made and registered as the checkpoint folder; on a cluster the
-setting is required.
+Outputs and streaming checkpoints go below the shared folder named by the
+session's ``spark.checkpoint.dir`` setting, so every executor can read them
+back.  When the setting is absent and Spark runs in local mode (tests, a
+laptop), one temporary folder per application is used instead; on a cluster
+the setting is required.
 """
 
 from __future__ import annotations
@@ -40,10 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job called ``name``."""
     return f"{checkpoint_root(spark)}/incidentlab/{name}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/incidentlab/rdd-checkpoints")
