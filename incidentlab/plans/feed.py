@@ -8,6 +8,7 @@ merge again gives the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,17 @@ from incidentlab.sources.workspace import fresh_dir
 def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed, keep each valid line once, set invalid lines aside.
 
-    Invalid lines go to a quarantine table with their reason; valid rows are
-    appended to an incident table.  Returns the valid rows as written.
+    Lines are parsed once and kept while both outputs are written: invalid
+    lines go to a quarantine table with their reason, valid rows are appended
+    to an incident table.  Returns the valid rows as written.
     """
     out = fresh_dir(spark, "ingest_csv_feed")
-    valid, invalid = feed_source.ingest_feed(incident_feed(spark, data_dir))
-    invalid.write.mode("append").parquet(f"{out}/quarantine")
-    valid.write.mode("append").parquet(f"{out}/incidents")
+    parsed = feed_source.parse_feed_lines(incident_feed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed_source.invalid_lines(parsed).write.mode("append").parquet(f"{out}/quarantine")
+        feed_source.first_delivery(feed_source.valid_lines(parsed)).write.mode("append").parquet(f"{out}/incidents")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/incidents")
 
 
