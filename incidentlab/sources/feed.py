@@ -126,14 +126,17 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
 def first_delivery(valid: DataFrame) -> DataFrame:
     """Drop repeats: of lines with equal raw text keep the one with the smallest feed_id.
 
-    A partial aggregate (``min_by``) reduces copies on every partition before
-    the shuffle, so a line delivered very many times stays cheap.
+    The parsed fields are functions of the raw text, so grouping by the text
+    and its fields groups by the text alone.  Only ``feed_id`` and
+    ``received_at`` differ between copies; both aggregate into fixed-width
+    buffers, so Spark runs a hash aggregate with a map-side partial step and a
+    line delivered very many times is reduced before the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in PARSED_COLUMNS])
+    fields = [c for c in PARSED_COLUMNS if c not in ("feed_id", "received_at")]
     return (
-        valid.groupBy("raw_line")
-        .agg(F.min_by(payload, F.col("feed_id")).alias("row"))
-        .select("row.*")
+        valid.groupBy("raw_line", *fields)
+        .agg(F.min("feed_id").alias("feed_id"), F.min_by("received_at", "feed_id").alias("received_at"))
+        .select(*PARSED_COLUMNS)
     )
 
 
