@@ -269,7 +269,7 @@ def _queue_regions(lattice, edges, row_start, rows, opened, keys, k, turn, found
     total = np.cumsum(log_share)
     base = (total - log_share)[row_start]
     before = total - log_share - np.repeat(base, lengths)
-    for row, a, n, log_p in zip(rows.tolist(), row_start, lengths, total[row_start + lengths - 1] - base, strict=True):
+    for row, a, n, log_p in zip(rows.tolist(), row_start, lengths, np.add.reduceat(log_share, row_start), strict=True):
         found[row].append((lattice.piece[edges[a : a + n]], float(log_p)))
     share = np.exp(log_share)
     first = np.array([len(x[0]) for x in opened])
