@@ -28,7 +28,8 @@ SPACE = "▁"
 _FINE_PARTS = re.compile(r"\n| *[^\W\d_¹²³]+| *(?:[\W\d_¹²³](?<![ \n]))+| +")
 _COARSE_PARTS = re.compile(r"\n| *[^ \n]+| +")
 # Characters whose lattice is built at once.
-_CHUNK = 16_000_000
+_CHUNK = 5_000_000
+_LEAST_LOG_MASS = -60.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _END = -1
 
@@ -100,7 +101,8 @@ class Lattice:
         node[by_left], node[-1] = np.arange(len(points)), _END
         self.first = node[ends - lengths]
 
-        sources, pieces, nexts, scores = [], [], [], []
+        found_by_length = []
+        counts = np.zeros(len(points), np.int64)
         at, hashed = np.arange(len(points)), np.zeros(len(points), np.uint64)
         for n in range(1, max(vocab.tables) + 1):
             long_enough = left[at] >= n
@@ -113,20 +115,22 @@ class Lattice:
             score = vocab.log_weights[piece]
             if n == 1:
                 found, odd = np.append(found, at[~hit]), points[at[~hit]].astype(np.int64)
-                piece = np.append(piece, (-1 - odd).astype(np.int32))
+                spelled = np.where(odd < 0x80, vocab.byte_ids[odd & 0x7F], -1 - odd)
+                piece = np.append(piece, spelled.astype(np.int32))
                 score = np.append(score, vocab.log_weights.min() * (1 + (odd > 0x7F) + (odd > 0x7FF) + (odd > 0xFFFF)))
-            sources.append(node[found])
-            pieces.append(piece)
-            nexts.append(np.where(left[found] == n, _END, node[np.minimum(found + n, len(points))]))
-            scores.append(score)
-        self.source = np.concatenate(sources)
-        # Long pieces first: they are the likeliest, so that sampling seldom looks further.
-        size = np.repeat(np.arange(len(sources)), [len(x) for x in sources])
-        order = np.argsort(self.source * len(sources) - size)
-        self.source, self.piece, self.next = self.source[order], np.concatenate(pieces)[order], np.concatenate(nexts)[order]
-        score = np.concatenate(scores)[order]
-        counts = np.bincount(self.source, minlength=len(points))
+            source = node[found]
+            counts[source] += 1
+            found_by_length.append((source, piece, np.where(left[found] == n, _END, node[np.minimum(found + n, len(points))]), score))
         self.edge_start = np.append(0, np.cumsum(counts))
+        self.source = np.repeat(np.arange(len(points)), counts)
+        self.piece, self.next, score = (np.empty(self.edge_start[-1], kind) for kind in (np.int32, np.int64, np.float64))
+        # Long pieces first: they are the likeliest, so that sampling seldom looks further.
+        free = self.edge_start[:-1].copy()
+        while found_by_length:
+            source, *values = found_by_length.pop()
+            place = free[source]
+            free[source] += 1
+            self.piece[place], self.next[place], score[place] = values
 
         # Total weight of all ways from a node to its part's end, from the end backwards.
         after = np.zeros(len(points) + 1)
@@ -271,16 +275,20 @@ def _queue_regions(lattice, edges, row_start, rows, opened, keys, k, turn, found
     before = total - log_share - np.repeat(base, lengths)
     for row, a, n, log_p in zip(rows.tolist(), row_start, lengths, np.add.reduceat(log_share, row_start), strict=True):
         found[row].append((lattice.piece[edges[a : a + n]], float(log_p)))
-    share = np.exp(log_share)
     first = np.array([len(x[0]) for x in opened])
-    share[row_start + first] += [np.exp(lattice.log_share[list(x[5])]).sum() if x[5] else 0.0 for x in opened]
-    step = np.arange(len(edges)) - np.repeat(row_start, lengths)
-    open_here = (share < 1 - 1e-9) & (step >= np.repeat(first, lengths))
-    at = np.flatnonzero(open_here)
-    owner = np.repeat(np.arange(len(rows)), lengths)[at]
+    # Regions this much smaller than the whole never win at the resolution of the noise.
+    at = np.flatnonzero(before > _LEAST_LOG_MASS)
+    owner = np.searchsorted(row_start, at, side="right") - 1
+    late = at >= (row_start + first)[owner]
+    at, owner = at[late], owner[late]
+    step = at - row_start[owner]
+    excluded = np.array([np.exp(lattice.log_share[list(x[5])]).sum() if x[5] else 0.0 for x in opened])
+    share = np.exp(log_share[at]) + np.where(step == first[owner], excluded[owner], 0.0)
+    several = share < 1 - 1e-9
+    at, owner, step, share = at[several], owner[several], step[several], share[several]
     bounds = np.array([x[4] for x in opened])
-    noise = _uniform(keys[owner] + step[at].astype(np.uint64), 1)
-    best = _below(before[at] + np.log1p(-share[at]), bounds[owner], noise)
+    noise = _uniform(keys[owner] + step.astype(np.uint64), 1)
+    best = _below(before[at] + np.log1p(-share), bounds[owner], noise)
     for _ in range(k):
         if not len(at):
             break
@@ -288,10 +296,10 @@ def _queue_regions(lattice, edges, row_start, rows, opened, keys, k, turn, found
         top = np.maximum.reduceat(best, begins)
         is_top = best == np.repeat(top, np.diff(np.append(begins, len(best))))
         for i in np.flatnonzero(is_top).tolist():
-            own, s = int(owner[i]), int(step[at[i]])
+            own, s = int(owner[i]), int(step[i])
             gone = (int(edges[at[i]]), *(opened[own][5] if s == first[own] else ()))
             heapq.heappush(queues[rows[own]], (-float(best[i]), turn, s, gone))
-        at, owner, best = at[~is_top], owner[~is_top], best[~is_top]
+        at, owner, step, best = at[~is_top], owner[~is_top], step[~is_top], best[~is_top]
 
 
 def _log_inclusion(margin: float) -> float:
