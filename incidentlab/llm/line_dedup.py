@@ -17,23 +17,23 @@ from incidentlab.llm.tables import saved
 MIN_WORDS = 5
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_WORDS`` words: ``doc_id, line_no, words``."""
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_remove(F.split(F.lower("line"), " "), "")
-    return lines.select("doc_id", "line_no", words.alias("words")).where(F.size("words") >= MIN_WORDS)
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of a line's first and last half.
+def _halves(words: Column) -> Column:
+    """Hashes of a line's first and last half, with the places where an edit can be.
 
-    One edit touches one half only, so lines one edit apart share a key.  The halves are
-    also taken for a line one word shorter, which the partner may be.
+    One edit touches one half only, so lines one edit apart share the other.  The halves
+    are also taken for a line one word shorter, which the partner may be.
     """
     n = F.size(words)
-    halves = [F.floor((n - less) / 2).cast("int") for less in (0, 1)]
+    entry = lambda i, h, start, low, high: F.struct(
+        F.xxhash64(F.lit(i), h, F.slice(words, start, h)).alias("half"), low.cast("int").alias("low"), high.cast("int").alias("high")
+    )
+    lengths = [F.floor((n - less) / 2).cast("int") for less in (0, 1)]
     return F.array_distinct(
-        F.array(*[F.xxhash64(F.lit(i), h, F.slice(words, start, h)) for h in halves for i, start in ((0, F.lit(1)), (1, n - h + 1))])
+        F.array(*[entry(0, h, F.lit(1), h, n - 1) for h in lengths], *[entry(1, h, n - h + 1, F.lit(0), n - h - 1) for h in lengths])
     )
 
 
@@ -42,9 +42,11 @@ def _without(words: Column, index: Column) -> Column:
     return F.when(index < 0, words).otherwise(F.concat(F.slice(words, F.lit(1), F.greatest(index, F.lit(0))), F.slice(words, index + 2, F.size(words))))
 
 
-def _variants(words: Column) -> Column:
+def _variants(words: Column, low: Column, high: Column) -> Column:
     """The deletion neighbourhood as ``(kind, index, key)``, in time linear in the words.
 
+    Only the words from ``low`` to ``high`` are left out in turn.
+
     A key combines one hash per word and place by exclusive or, so leaving out a word
     changes the key of the previous variant in one place.  ``changed`` keys also hold the
     place of the missing word: lines that share one differ in that word.  A ``shorter``
@@ -59,11 +61,12 @@ def _variants(words: Column) -> Column:
     )
     total = xor(moved)
     missing = F.zip_with(F.slice(before, F.lit(1), F.size(words)), moved, lambda a, b: a.bitwiseXOR(b).bitwiseXOR(total))
+    missing = F.slice(missing, low + 1, high - low + 1)
     entry = lambda kind, index, key: F.struct(F.lit(kind).alias("kind"), index.alias("index"), key.alias("key"))
     return F.concat(
         F.array(entry("whole", F.lit(-1), F.xxhash64(F.lit(-1), F.size(words), xor(here)))),
-        F.transform(missing, lambda key, i: entry("shorter", i, F.xxhash64(F.lit(-1), F.size(words) - 1, key))),
-        F.transform(missing, lambda key, i: entry("changed", i, F.xxhash64(i, F.size(words), key))),
+        F.transform(missing, lambda key, i: entry("shorter", i + low, F.xxhash64(F.lit(-1), F.size(words) - 1, key))),
+        F.transform(missing, lambda key, i: entry("changed", i + low, F.xxhash64(i + low, F.size(words), key))),
     )
 
 
@@ -74,9 +77,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     A line goes even if the earlier line goes too.  Case and repeated spaces do not count;
     lines of fewer than five words never go.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
+    worded = docs.select("doc_id", F.posexplode("lines").alias("line_no", "line")).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
     lines = saved(
-        _lines(docs).select(
-            F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5(F.array_join("words", " "))).alias("digest"), _half_keys(F.col("words")).alias("halves")
+        worded.where(F.size("words") >= MIN_WORDS).select(
+            F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5(F.array_join("words", " "))).alias("digest"), _halves(F.col("words")).alias("halves")
         ),
         "line-digests",
     )
@@ -84,12 +89,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = saved(lines.groupBy("digest").agg(F.min("place").alias("place"), F.min("halves").alias("halves")), "distinct-lines")
     copies = lines.alias("a").join(distinct.alias("b"), "digest").where("a.place > b.place").select(F.col("a.place").alias("place"))
 
-    halves = distinct.select("place", F.explode("halves").alias("half"))
+    halves = distinct.select("place", F.inline("halves"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = halves.join(shared, "half").select("place.*").distinct()
-    texts = saved(_lines(docs).join(candidates, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words"), "candidate-lines")
+    wanted = halves.join(shared, "half").groupBy("place").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    by_doc = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("place", "low", "high")).alias("wanted"))
+    texts = saved(
+        docs.join(by_doc, "doc_id")
+        .select("lines", F.inline("wanted"))
+        .select("place", _words(F.get("lines", F.col("place.line_no"))).alias("words"), "low", "high")
+        .where(F.size("words") > F.col("high")),
+        "candidate-lines",
+    )
 
-    variants = saved(texts.select("place", F.inline(_variants(F.col("words")))), "line-variants")
+    variants = saved(texts.select("place", F.inline(_variants(F.col("words"), F.col("low"), F.col("high")))), "line-variants")
     earliest = variants.groupBy("key").agg(
         F.count("*").alias("n"),
         *[F.min(F.when(F.col("kind") == kind, F.struct("place", "index"))).alias(kind) for kind in ("whole", "shorter", "changed")],
@@ -97,7 +109,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     partner = F.when(F.col("kind") == "whole", F.col("shorter")).when(F.col("kind") == "shorter", F.col("whole")).otherwise(F.col("changed"))
     pairs = variants.join(earliest, "key").select("place", "index", partner.alias("earlier")).where("earlier.place < place")
     near = (
-        pairs.join(texts, "place")
+        pairs.join(texts.select("place", "words"), "place")
         .join(texts.select(F.col("place").alias("other"), F.col("words").alias("other_words")), F.col("earlier.place") == F.col("other"))
         .where(_without(F.col("words"), F.col("index")) == _without(F.col("other_words"), F.col("earlier.index")))
         .select("place")
