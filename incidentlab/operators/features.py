@@ -1,7 +1,7 @@
 """Feature encoding for the incident classification job.
 
-Category dictionaries come from one multi-column ``StringIndexer`` fit, which
-counts all six columns in a single pass.  The model vector is built by
+Category dictionaries are distributed tables, counted for all six columns in a
+single pass and joined back by value.  The model vector is built by
 ``VectorAssembler``; everything runs in the JVM without Python workers.
 The train/test split and the cross-validation folds are hashes of the
 incident id, so they do not depend on partitioning and copies of a record
@@ -11,14 +11,15 @@ always land on the same side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab.operators.cleaning import ML_FILL, ML_NUMERIC, ML_TYPES, cast_columns, coerce_features, fill_columns
+from incidentlab.operators.numbering import number_sorted
 
 CATEGORY_COLUMNS = ("country_txt", "region_txt", "city", "attacktype1_txt", "targtype1_txt", "weaptype1_txt")
 INDEXED_COLUMNS = tuple(f"{c}_indexed" for c in CATEGORY_COLUMNS)
@@ -37,39 +38,46 @@ TRAIN_FRACTION = 0.7
 NUM_FOLDS = 5
 
 
-def category_indexer(cols: Sequence[str] = CATEGORY_COLUMNS, handle_invalid: str = "keep") -> StringIndexer:
-    """Indexer numbering values by frequency, most frequent 0, ties by value.
+@dataclass(frozen=True)
+class CategoryIndex:
+    """Learnt dictionaries: a table ``(column_name, value, category_index)`` and the size of each."""
 
-    With ``handle_invalid='keep'`` a NULL or unseen value gets the dictionary size.
-    """
-    return StringIndexer(
-        inputCols=list(cols),
-        outputCols=[f"{c}_indexed" for c in cols],
-        stringOrderType="frequencyDesc",
-        handleInvalid=handle_invalid,
-    )
+    columns: tuple[str, ...]
+    table: DataFrame
+    sizes: dict[str, int]
 
 
-def fit_category_index(
-    df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, handle_invalid: str = "keep"
-) -> StringIndexerModel:
-    """Learn one value-to-index dictionary per column in a single pass."""
-    return category_indexer(cols, handle_invalid).fit(df.select(*cols))
+def fit_category_index(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> CategoryIndex:
+    """Number the values of every column by frequency, most frequent 0, ties by value.
+
+    One pass counts all columns.  The dictionaries stay distributed tables, because
+    spellings of places grow with the data; only their sizes reach the driver.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    counts = df.select(F.inline(cells)).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    numbered = number_sorted(counts, "column_name", [F.desc("n"), F.asc("value")], "category_index")
+    table = numbered.select("column_name", "value", F.col("category_index").cast("int"))
+    return CategoryIndex(tuple(cols), table, {r[0]: r[1] for r in table.groupBy("column_name").count().collect()})
 
 
-def dictionary_table(spark: SparkSession, model: StringIndexerModel) -> DataFrame:
+def dictionary_table(spark: SparkSession, model: CategoryIndex) -> DataFrame:
     """The learnt dictionaries as rows ``(column_name, value, category_index)``."""
-    rows = [
-        (col, value, idx)
-        for col, labels in zip(model.getInputCols(), model.labelsArray)
-        for idx, value in enumerate(labels)
-    ]
-    return spark.createDataFrame(rows, "column_name string, value string, category_index int")
+    return model.table
 
 
-def index_categories(df: DataFrame, model: StringIndexerModel) -> DataFrame:
-    """Append ``<col>_indexed`` doubles, keeping the source columns."""
-    return model.transform(df)
+def index_categories(df: DataFrame, model: CategoryIndex) -> DataFrame:
+    """Append ``<col>_indexed`` doubles, keeping the source columns.
+
+    A NULL or unseen value gets the dictionary size.  Small dictionaries are broadcast
+    by Spark once it knows their size, large ones joined by value.
+    """
+    for c in model.columns:
+        entries = model.table.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("category_index").cast("double").alias("_index")
+        )
+        found = F.coalesce("_index", F.lit(float(model.sizes.get(c, 0))))
+        df = df.join(entries, F.col(c) == F.col("_value"), "left").withColumn(f"{c}_indexed", found).drop("_value", "_index")
+    return df
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
@@ -97,7 +105,7 @@ def with_label(df: DataFrame, source: str = LABEL_SOURCE) -> DataFrame:
 
 def prepare_features(
     df: DataFrame,
-    model: StringIndexerModel | None = None,
+    model: CategoryIndex | None = None,
     feature_cols: Sequence[str] = FEATURES,
     allow_label_feature: bool = False,
 ) -> DataFrame:
@@ -144,8 +152,3 @@ def train_test_split(df: DataFrame, key: str = "eventid") -> tuple[DataFrame, Da
     """Disjoint training and test parts by hash of ``key``."""
     s = with_split(df, key)
     return s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
-
-
-def feature_pipeline(cols: Sequence[str] = CATEGORY_COLUMNS, feature_cols: Sequence[str] = FEATURES) -> Pipeline:
-    """Indexer and assembler as one pipeline, for fitting on training rows only."""
-    return Pipeline(stages=[category_indexer(cols), VectorAssembler(inputCols=list(feature_cols), outputCol="features")])

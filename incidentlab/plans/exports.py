@@ -8,9 +8,11 @@ jobs will read.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentlab.operators import cleaning, distributions, reports
@@ -40,6 +42,12 @@ CLEAN_SCHEMA = T.StructType(
 
 MATRIX_SCHEMA = "column_name string, casualties double, nkill double, nwound double"
 
+# Reports with one row per year, month or category, or a single one.
+SUMMARY_REPORTS = (
+    "incidents_by_year", "casualties_by_year", "attack_type_distribution", "attacks_by_region", "max_casualties",
+    "min_casualties", "attack_type_summary", "top_countries", "yearly_trend", "attacks_by_month",
+)
+
 # Report jobs of the profiling job that run at the same time.
 REPORT_CONCURRENCY = 4
 
@@ -99,53 +107,61 @@ def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_CLEAN_BY_YEAR_SQL = CLEAN_DIGEST_CTE + "\nSELECT * FROM clean"
 
 
-def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiling job end to end.
-
-    Reads the extract with its declared schema, cleans it once and keeps it in memory and on disk
-    while every report is computed and written as Parquet, writes the
-    correlation matrix as one labelled CSV and the cleaned rows as a CSV
-    folder (failing if it exists), then returns the cleaned rows as written.
-    The reports are independent Spark jobs over the same cached table and
-    are submitted a few at a time, so small report jobs overlap instead of
-    leaving the cluster idle between them.
+def profile_extract(extract: DataFrame, target: str) -> DataFrame:
+    """Clean an incident extract and write every report about it to the folder ``target``.
+
+    ``target`` gets ``clean`` (CSV; the job fails if it exists), ``correlation_matrix``
+    (one labelled CSV, replaced) and ``reports/<name>`` (Parquet, replaced).  Returns the
+    cleaned rows.  The columns that reports count are cached; the long notes are not.
+    Reports are independent Spark jobs and run a few at a time.
     """
-    out = fresh_dir(spark, "eda_report_job")
-    extract = spark.read.schema(csv_io.DIGEST_SCHEMA).parquet(table_path(data_dir, INCIDENT_DIGEST))
-    clean = cleaning.clean_incidents(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    whole = cleaning.clean_incidents(extract)
+    csv_io.write_csv(whole, f"{target}/clean")
+    clean = whole.drop("notes", "source", "date").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report_tables = {
-            "describe_columns": reports.describe_columns(clean, [c for c in clean.columns if c != "month"]),
-            "incidents_by_year": reports.incidents_by_year(clean),
-            "casualties_by_year": reports.casualties_by_year(clean),
-            "attack_type_distribution": reports.attack_type_distribution(clean),
-            "attacks_by_region": reports.attacks_by_region(clean),
-            "max_casualties": reports.max_casualties(clean),
-            "min_casualties": reports.min_casualties(clean),
-            "attack_type_summary": reports.attack_type_summary(clean),
-            "top_countries": reports.top_countries(clean),
-            "yearly_trend": reports.yearly_trend(clean),
-            "attacks_by_month": reports.attacks_by_month(clean),
+        matrix = distributions.correlation_matrix(clean).persist(StorageLevel.MEMORY_AND_DISK)
+        tables = {name: getattr(reports, name)(clean) for name in SUMMARY_REPORTS} | {
+            "describe_columns": reports.describe_columns(whole, [c for c in whole.columns if c != "month"]),
+            "sort_rows": reports.sort_rows(whole, "casualties", descending=True, tie_break=["incident_id"]),
             "histogram": distributions.histogram(clean),
             "density_curve": distributions.density_curve(clean),
             "value_counts": distributions.value_counts(clean),
             "box_stats": distributions.box_stats(clean),
             "iqr_outliers": distributions.iqr_outliers(clean),
-            "correlation_matrix": distributions.correlation_matrix(clean),
+            "correlation_matrix": matrix,
         }
-        writes = [lambda n=name, t=table: t.write.parquet(f"{out}/reports/{n}") for name, table in report_tables.items()]
-        writes.append(
-            lambda: csv_io.write_matrix_csv(
-                report_tables["correlation_matrix"], f"{out}/correlation_matrix", distributions.MEASURES
-            )
-        )
-        writes.append(lambda: csv_io.write_csv(clean, f"{out}/clean"))
         with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
-            for done in [pool.submit(w) for w in writes]:
+            writes = [pool.submit(t.write.mode("overwrite").parquet, f"{target}/reports/{name}") for name, t in tables.items()]
+            writes.append(pool.submit(csv_io.write_matrix_csv, matrix, f"{target}/correlation_matrix", distributions.MEASURES))
+            for done in writes:
                 done.result()
+        matrix.unpersist()
     finally:
         clean.unpersist()
-    return csv_io.read_csv(spark, f"{out}/clean", CLEAN_SCHEMA)
+    return whole
+
+
+def profile_csv_extract(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Profile an extract delivered as CSV; returns the summary reports as written.
+
+    One row per report, report row and value column: ``report, item, measure, value``,
+    where ``item`` is the year, month, attack type, region or country of the row.
+    """
+    profile_extract(csv_io.read_csv(spark, path, csv_io.DIGEST_SCHEMA), target)
+    parts = []
+    for name in SUMMARY_REPORTS:
+        table = spark.read.parquet(f"{target}/reports/{name}")
+        item, values = (table.columns[0], table.columns[1:]) if len(table.columns) > 1 else (None, table.columns)
+        cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in values])
+        key = F.col(item) if item else F.lit(None)
+        parts.append(table.select(F.lit(name).alias("report"), key.cast("string").alias("item"), F.inline(cells)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiling job over the standard extract: all reports written, the cleaned rows returned."""
+    extract = spark.read.schema(csv_io.DIGEST_SCHEMA).parquet(table_path(data_dir, INCIDENT_DIGEST))
+    return profile_extract(extract, fresh_dir(spark, "eda_report_job"))
 
 
-EDA_REPORT_JOB_SQL = WRITE_CLEAN_CSV_SQL
+EDA_REPORT_JOB_SQL = EXPORT_CLEAN_BY_YEAR_SQL

@@ -182,7 +182,8 @@ def latest_revision_state(revisions: DataFrame) -> DataFrame:
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
 
     return (
-        revisions.distinct()
+        revisions.select("eventid", "revision_id", "revised_at", "nkill", "nwound", "success", "retracted")
+        .distinct()
         .groupBy("eventid")
         .agg(
             last_set("nkill").alias("rev_nkill"),
@@ -206,8 +207,7 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_decimal("nwound").alias("nwound"),
         parse_int("success").alias("success"),
     )
-    revisions = incident_revisions(spark, data_dir).join(base.select("eventid"), "eventid", "left_semi")
-    state = latest_revision_state(revisions)
+    state = latest_revision_state(incident_revisions(spark, data_dir))
     merged = base.join(state, "eventid", "left").select(
         "eventid",
         F.coalesce("rev_nkill", "nkill").alias("nkill"),

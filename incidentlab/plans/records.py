@@ -125,6 +125,16 @@ def approx_distinct_cities_by_country(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def incident_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per one-degree map cell and year, the data behind a heat map."""
+    return quality.map_grid(incident_records(spark, data_dir))
+
+
+def surge_months_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a country had unusually many incidents for its preceding twelve months."""
+    return quality.surge_months(incident_records(spark, data_dir))
+
+
 def _place_key_sql(x: str) -> str:
     k = f"lower(regexp_replace({trim_sql(f'nfc_normalize({x})')}, '\\s+', ' ', 'g'))"
     return f"(CASE WHEN {k} NOT IN ('', 'unknown') THEN {k} END)"

@@ -180,7 +180,6 @@ def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "feature_table_export")
     table.write.partitionBy("split").parquet(f"{out}/features")
     features.dictionary_table(spark, model).write.parquet(f"{out}/dictionaries")
-    model.write().save(f"{out}/indexer")
     return spark.read.parquet(f"{out}/features").select("eventid", *FEATURES, "label", "split")
 
 
@@ -276,7 +275,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "training_job")
     records = incident_records(spark, data_dir)
     rows = (
-        features.clean_for_model(records)
+        features.clean_for_model(records.select("eventid", *CATEGORY_COLUMNS, *cleaning.ML_NUMERIC))
         .transform(features.with_split)
         .transform(features.with_label)
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -284,9 +283,11 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         train_rows = rows.filter(F.col("split") == "train")
         test_rows = rows.filter(F.col("split") == "test")
-        encoder = features.feature_pipeline(CATEGORY_COLUMNS, FEATURES).fit(train_rows)
-        train = encoder.transform(train_rows).select("eventid", "features", "label", "fold")
-        test = encoder.transform(test_rows).select("eventid", "features", "label")
+        index = features.fit_category_index(train_rows)
+        index.table.write.parquet(f"{out}/dictionaries")
+        encode = lambda part: features.index_categories(part, index).transform(features.assemble_features)
+        train = encode(train_rows).select("eventid", "features", "label", "fold")
+        test = encode(test_rows).select("eventid", "features", "label")
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         with ThreadPoolExecutor(max_workers=2) as pool:
             lr_search = pool.submit(models.tune_logistic, train)

@@ -33,11 +33,12 @@ FEED_FIELDS = (
 # One CSV field: quoted with doubled inner quotes, or unquoted without commas and quotes.
 FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
 # The same field with possessive quantifiers: the JVM scans each field once, never backtracks.
-FIELD_SPLIT_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# The line gets a comma in front, so that every field follows one, an empty first field too.
+FIELD_SPLIT_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
-EVENTID_PATTERN = r"^[0-9]{1,18}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COUNT_PATTERN = r"^[0-9]+$"
+EVENTID_PATTERN = r"^[0-9]{1,18}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COUNT_PATTERN = r"^[0-9]+\z"
 
 PARSED_COLUMNS = (
     "feed_id",
@@ -73,7 +74,7 @@ def parse_feed_lines(df: DataFrame, line_col: str = "raw_line") -> DataFrame:
     'field_count', 'bad_eventid', 'bad_date', 'bad_count' or 'bad_success'.
     """
     line = F.col(line_col)
-    fields = F.regexp_extract_all(line, F.lit(FIELD_SPLIT_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_SPLIT_PATTERN), 1)
     df = df.withColumn("_fields", fields).withColumn(
         "_well_formed", F.coalesce(F.array_join(F.col("_fields"), ",") == line, F.lit(False))
     )

@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors; "
             "jobs write their outputs and checkpoints below it"

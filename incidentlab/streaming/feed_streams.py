@@ -285,14 +285,15 @@ def windowed_counts(raw: DataFrame, watermark: str = "7 days", window: str = "1
     """
     lines = (
         valid_feed_stream(raw)
-        .withColumn("event_ts", F.col("event_date").cast("timestamp"))
+        # Midnight UTC whatever the session's zone, because windows are aligned to UTC.
+        .withColumn("event_ts", F.timestamp_seconds(F.unix_date("event_date") * F.lit(86_400).cast("long")))
         .withWatermark("event_ts", watermark)
         .dropDuplicatesWithinWatermark(["raw_line"])
     )
     return lines.groupBy(F.window("event_ts", window).alias("w"), "region_txt").agg(
         F.count(F.lit(1)).alias("incidents"), F.sum(F.coalesce(F.col("nkill"), F.lit(0))).cast("long").alias("killed")
     ).select(
-        F.to_date(F.col("w.start")).alias("event_date"),
+        F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int")).alias("event_date"),
         "region_txt",
         "incidents",
         "killed",
