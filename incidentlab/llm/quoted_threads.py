@@ -95,13 +95,27 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """Follow all links to their ends, doubling the distance in every pass."""
-    at = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
+    """Follow all links to their ends, doubling the distance in every pass.
+
+    Messages that have reached their first message are set aside, so that one long
+    thread does not move the short ones again.
+    """
+    going = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("ended"))
+    arrived = going.limit(0)
     while True:
-        further = at.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = saved(at.join(further, "root", "left"), "message-roots")
-        at = joined.select(
-            "message_id", "parent_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        further = going.unionByName(arrived).select(
+            F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("ended").alias("next_ended")
+        )
+        joined = saved(
+            going.join(further, "root", "left").select(
+                "message_id",
+                "parent_id",
+                F.coalesce("next", "root").alias("root"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                F.coalesce("next_ended", F.lit(True)).alias("ended"),
+            ),
+            "message-roots",
         )
-        if joined.where("next IS NOT NULL").isEmpty():
-            return at
+        arrived, going = arrived.unionByName(joined.where("ended")), joined.where("NOT ended")
+        if going.isEmpty():
+            return arrived.drop("ended")
