@@ -28,7 +28,7 @@ SPACE = "▁"
 _FINE_PARTS = re.compile(r"\n| *[^\W\d_¹²³]+| *(?:[\W\d_¹²³](?<![ \n]))+| +")
 _COARSE_PARTS = re.compile(r"\n| *[^ \n]+| +")
 # Characters whose lattice is built at once.
-_CHUNK = 5_000_000
+_CHUNK = 1_500_000
 _LEAST_LOG_MASS = -60.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _END = -1
