@@ -16,9 +16,9 @@ from incidentlab.functions.parsing import parse_decimal, parse_int
 from incidentlab.operators import features, models, quality
 from incidentlab.operators.features import CATEGORY_COLUMNS, FEATURES
 from incidentlab.plans import training
-from incidentlab.plans.sql_text import decimal_sql, int_sql
+from incidentlab.plans.sql_text import decimal_sql, int_sql, trim_sql
 from incidentlab.sources import feed as feed_source
-from incidentlab.sources.tables import incident_feed, incident_records, incident_revisions
+from incidentlab.sources.tables import country_lookup, incident_feed, incident_records, incident_revisions
 from incidentlab.sources.workspace import fresh_dir
 
 # --------------------------------------------------------------------------- ingest
@@ -41,7 +41,6 @@ def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/incidents")
 
 
-_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _FIELD = feed_source.FIELD_PATTERN.replace("'", "''")
 
 # Feed lines split and checked with the same rules as the Spark parser.
@@ -244,6 +243,112 @@ SELECT r.eventid, coalesce(s.rev_nkill, {decimal_sql('r.nkill')}) AS nkill,
 FROM records r LEFT JOIN state s ON r.eventid = s.eventid"""
 
 
+# --------------------------------------------------------------------------- current state
+
+
+def latest_changes(revisions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per incident: the last value set by any correction or feed line, and when.
+
+    Changes apply in order of time; at equal times corrections come first, then smaller
+    ids.  A missing value changes nothing.  ``line`` holds date and country of the last
+    feed line.  All values are partial aggregates, so an incident with very many changes
+    is reduced before the shuffle.
+    """
+    corrections = revisions.select(
+        "eventid", F.struct(F.col("revised_at").alias("at"), F.lit(0).alias("kind"), F.col("revision_id").alias("id")).alias("order"),
+        F.lit(None).cast("string").alias("attacktype1_txt"), "nkill", "nwound", "success", "retracted",
+        F.lit(None).cast("struct<event_date:date,country_txt:string>").alias("line"),
+    )
+    reports = lines.select(
+        "eventid", F.struct(F.col("received_at").alias("at"), F.lit(1).alias("kind"), F.col("feed_id").alias("id")).alias("order"),
+        "attacktype1_txt", F.col("nkill").cast("double"), F.col("nwound").cast("double"), "success",
+        F.lit(None).cast("boolean").alias("retracted"), F.struct("event_date", "country_txt").alias("line"),
+    )
+    fields = ("attacktype1_txt", "nkill", "nwound", "success", "retracted", "line")
+    return corrections.unionByName(reports).groupBy("eventid").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("order"))).alias(f"new_{c}") for c in fields],
+        F.max("order.at").alias("last_changed_at"),
+    )
+
+
+def refresh_current_incidents(
+    records: DataFrame, feed: DataFrame, revisions: DataFrame, lookup: DataFrame, target: str
+) -> DataFrame:
+    """Combine records, feed and corrections into one table with the current state of every incident.
+
+    Writes ``current`` and ``invalid_lines`` (with reasons) below ``target``, replacing those
+    of an earlier run, and returns the current table.  Corrections of unknown incidents are
+    ignored.  Country and region names come from the reference table: by the record's
+    country code, or by the name in the last feed line if there is no record.
+    """
+    lines, invalid = feed_source.ingest_feed(feed)
+    invalid.write.mode("overwrite").parquet(f"{target}/invalid_lines")
+    base = quality.one_per_key(records, "eventid", ["iyear", "country", "attacktype1_txt", "nkill", "nwound", "success"]).select(
+        "eventid", "iyear", "country", "attacktype1_txt", parse_decimal("nkill").alias("nkill"),
+        parse_decimal("nwound").alias("nwound"), parse_int("success").alias("success"), F.lit(True).alias("recorded"),
+    )
+    known = base.join(latest_changes(revisions, lines), "eventid", "full_outer").where("recorded OR new_line IS NOT NULL")
+    codes = lookup.groupBy(quality.lookup_key(F.col("country_txt")).alias("name")).agg(F.min("country_code").alias("named_code"))
+    names = lookup.select("country_code", "country_txt", "region_txt")
+    code = F.when(F.col("recorded"), F.col("country")).otherwise(F.col("named_code"))
+    current = (
+        known.join(codes, quality.lookup_key(F.col("new_line.country_txt")) == F.col("name"), "left")
+        .withColumn("code", code)
+        .join(names, F.col("code") == F.col("country_code"), "left")
+        .select(
+            "eventid",
+            F.when(F.col("recorded"), F.col("iyear")).otherwise(F.year("new_line.event_date")).alias("iyear"),
+            "country_txt",
+            "region_txt",
+            *[F.coalesce(f"new_{c}", c).alias(c) for c in ("attacktype1_txt", "nkill", "nwound", "success")],
+            F.coalesce("new_retracted", F.lit(False)).alias("retracted"),
+            "last_changed_at",
+        )
+    )
+    current.write.mode("overwrite").parquet(f"{target}/current")
+    return records.sparkSession.read.parquet(f"{target}/current")
+
+
+def current_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular refresh over the standard tables, written to a fresh folder."""
+    tables = [read(spark, data_dir) for read in (incident_records, incident_feed, incident_revisions, country_lookup)]
+    return refresh_current_incidents(*tables, fresh_dir(spark, "current_incidents_job"))
+
+
+CURRENT_INCIDENTS_JOB_SQL = FEED_PARSED_CTE + f""",
+changes AS (
+  SELECT eventid, revised_at AS changed_at, 0 AS kind, revision_id AS id, NULL AS attacktype1_txt, nkill, nwound, success,
+         retracted, NULL AS line
+  FROM (SELECT DISTINCT ON (revision_id) * FROM incident_revisions ORDER BY revision_id)
+  UNION ALL
+  SELECT eventid, received_at, 1, feed_id, attacktype1_txt, nkill, nwound, success, NULL,
+         {{'event_date': event_date, 'country_txt': country_txt}}
+  FROM ingested
+),
+latest AS (
+  SELECT eventid, {', '.join(f'arg_max({c}, (changed_at, kind, id)) FILTER (WHERE {c} IS NOT NULL) AS {c}'
+                             for c in ('attacktype1_txt', 'nkill', 'nwound', 'success', 'retracted', 'line'))},
+         max(changed_at) AS last_changed_at
+  FROM changes GROUP BY eventid
+),
+base AS (SELECT DISTINCT ON (eventid) * FROM incident_records ORDER BY eventid),
+joined AS (
+  SELECT coalesce(b.eventid, l.eventid) AS eventid, coalesce(b.iyear, CAST(year(l.line.event_date) AS INTEGER)) AS iyear,
+         CASE WHEN b.eventid IS NOT NULL THEN b.country
+              ELSE (SELECT min(country_code) FROM country_lookup c
+                    WHERE lower({trim_sql('c.country_txt')}) = lower({trim_sql('l.line.country_txt')})) END AS code,
+         coalesce(l.attacktype1_txt, b.attacktype1_txt) AS attacktype1_txt,
+         coalesce(l.nkill, {decimal_sql('b.nkill')}) AS nkill, coalesce(l.nwound, {decimal_sql('b.nwound')}) AS nwound,
+         coalesce(l.success, {int_sql('b.success')}) AS success, coalesce(l.retracted, false) AS retracted,
+         l.last_changed_at
+  FROM base b FULL OUTER JOIN latest l ON b.eventid = l.eventid
+  WHERE b.eventid IS NOT NULL OR l.line IS NOT NULL
+)
+SELECT j.eventid, j.iyear, c.country_txt, c.region_txt, j.attacktype1_txt, j.nkill, j.nwound, j.success, j.retracted,
+       j.last_changed_at
+FROM joined j LEFT JOIN country_lookup c ON c.country_code = j.code"""
+
+
 # --------------------------------------------------------------------------- scoring
 
 

@@ -8,14 +8,18 @@ leaks the answer, so only ``assemble_features`` still packs all 14.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.operators import cleaning, features, models
+from incidentlab.operators import cleaning, features, models, quality
 from incidentlab.operators.features import ALL_FEATURES, CATEGORY_COLUMNS, FEATURES, INDEXED_COLUMNS
 from incidentlab.plans.sql_text import decimal_sql, int_sql
+from incidentlab.sources import csv as csv_io
 from incidentlab.sources.tables import incident_records
 from incidentlab.sources.workspace import fresh_dir
 
@@ -263,17 +267,16 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.compare_models(fitted, test)
 
 
-def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classification job end to end.
+def train_models(records: DataFrame, target: str) -> DataFrame:
+    """Tune, compare and save both classifiers.
 
     Category dictionaries are learnt on training rows only (unseen values
     get one extra index), both models are tuned by 5-fold cross-validation on
     training rows and the refit best models are compared on the test rows.
-    The grid scores and the test predictions are written below the session's
-    shared folder.
+    ``target`` gets the dictionaries, the grid scores, both models, the test predictions
+    and the comparison, which is returned; the job fails if it holds earlier ones.
     """
-    out = fresh_dir(spark, "training_job")
-    records = incident_records(spark, data_dir)
+    spark = records.sparkSession
     rows = (
         features.clean_for_model(records.select("eventid", *CATEGORY_COLUMNS, *cleaning.ML_NUMERIC))
         .transform(features.with_split)
@@ -284,7 +287,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         train_rows = rows.filter(F.col("split") == "train")
         test_rows = rows.filter(F.col("split") == "test")
         index = features.fit_category_index(train_rows)
-        index.table.write.parquet(f"{out}/dictionaries")
+        index.table.write.parquet(f"{target}/dictionaries")
         encode = lambda part: features.index_categories(part, index).transform(features.assemble_features)
         train = encode(train_rows).select("eventid", "features", "label", "fold")
         test = encode(test_rows).select("eventid", "features", "label")
@@ -294,16 +297,53 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
             mlp_search = pool.submit(models.tune_mlp, train)
             lr, lr_grid = lr_search.result()
             mlp, mlp_grid = mlp_search.result()
-        lr_grid.write.parquet(f"{out}/logistic_grid")
-        mlp_grid.write.parquet(f"{out}/mlp_grid")
+        lr_grid.write.parquet(f"{target}/logistic_grid")
+        mlp_grid.write.parquet(f"{target}/mlp_grid")
         best = {models.LOGISTIC_NAME: lr.best_model, models.MLP_NAME: mlp.best_model}
         for name, model in best.items():
+            model.save(f"{target}/{_SAVED_MODELS[name][0]}")
             models.predict(model, test).withColumn("model", F.lit(name)).write.mode("append").parquet(
-                f"{out}/test_predictions"
+                f"{target}/test_predictions"
             )
-        result = models.compare_models(best, test)
-        result.write.parquet(f"{out}/comparison")
+        models.compare_models(best, test).write.parquet(f"{target}/comparison")
         train.unpersist()
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{target}/comparison")
+
+
+# Folder and class of each saved model.
+_SAVED_MODELS = {
+    models.LOGISTIC_NAME: ("logistic_model", LogisticRegressionModel),
+    models.MLP_NAME: ("mlp_model", PipelineModel),
+}
+
+
+def score_with_saved_models(records: DataFrame, target: str) -> DataFrame:
+    """Score every distinct incident with the models that :func:`train_models` saved in ``target``.
+
+    Returns ``model, eventid, split, probability, prediction``; nothing is trained.
+    """
+    table = records.sparkSession.read.parquet(f"{target}/dictionaries")
+    sizes = {r[0]: r[1] for r in table.groupBy("column_name").count().collect()}
+    index = features.CategoryIndex(CATEGORY_COLUMNS, table, sizes)
+    incidents = quality.one_per_key(records, "eventid", [*CATEGORY_COLUMNS, *cleaning.ML_NUMERIC])
+    rows = features.index_categories(features.clean_for_model(incidents), index).transform(features.assemble_features)
+    ready = rows.transform(features.with_split).select("eventid", "split", "features")
+    scored = [
+        models.predict(kind.load(f"{target}/{folder}"), ready, keep=("eventid", "split")).select(F.lit(name).alias("model"), "*")
+        for name, (folder, kind) in _SAVED_MODELS.items()
+    ]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def train_and_save_models(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Train on records delivered as CSV, save everything to ``target`` and score from there."""
+    records = csv_io.read_csv(spark, path, csv_io.RECORDS_SCHEMA)
+    train_models(records, target)
+    return score_with_saved_models(records, target)
+
+
+def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classification job end to end over the standard records; returns the comparison."""
+    return train_models(incident_records(spark, data_dir), fresh_dir(spark, "training_job"))
