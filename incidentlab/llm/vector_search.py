@@ -105,7 +105,10 @@ def nearest_vectors(
     sent to every executor.
     """
     usable = F.exists("embedding", lambda x: x != 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    clean = vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    narrow = all(t.schema["embedding"].dataType.simpleString() == "array<float>" for t in (vectors, queries))
+    kind = "array<float>" if narrow else "array<double>"
+    columns = [F.col("vec_id").cast("long"), F.col("embedding").cast(kind)]
+    clean = vectors.where(usable).select(*columns)
     lengths = clean.groupBy(F.size("embedding").alias("dim")).agg(F.count("*").alias("n"), F.max(_squared_norm()).alias("norm"))
     first = lengths.orderBy(F.desc("n"), "dim").first()
     spark = vectors.sparkSession
@@ -117,13 +120,13 @@ def nearest_vectors(
     # Of equal vectors no query can need more than the first k + 1.
     copy = Window.partitionBy("embedding").orderBy("vec_id")
     posted = saved(clean.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= k + 1).drop("copy"), "search-vectors")
-    asked = queries.where(usable & (F.size("embedding") == dim)).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    asked = queries.where(usable & (F.size("embedding") == dim)).select(*columns)
 
     share = min(1.0, max_sample / total)
     picked = posted.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("embedding").toPandas()
     if not len(picked):
         picked = posted.limit(1).select("embedding").toPandas()
-    sample = _extended(np.stack(picked["embedding"].to_numpy()), longest)
+    sample = _extended(np.stack(picked["embedding"].to_numpy()).astype(np.float64), longest)
     graph = train_centroids(sample, max(1, min(max_lists, total // list_size, len(sample))))
     shared = spark.sparkContext.broadcast(graph)
 
@@ -131,23 +134,40 @@ def nearest_vectors(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in (batch.slice(i, 1_024) for i in range(0, batch.num_rows, 1_024)):
-                    raw = part.column(1).flatten().to_numpy().reshape(-1, dim)
+                    raw = _matrix(part.column(1), dim)
                     points = _extended(raw, longest) if side == 0 else _directions(raw, longest)
                     lists, distance = shared.value.nearest(points, count)
                     keep = distance <= ratio**2 * distance[:, :1] + 1e-6
                     row, place = np.nonzero(keep)
-                    columns = [pa.array(lists[row, place].astype(np.int32)), part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row))]
-                    yield pa.RecordBatch.from_arrays(columns, ["list", "vec_id", "embedding"])
+                    at = pa.array(row)
+                    columns = [pa.array(lists[row, place].astype(np.int32)), pa.array(place == 0), part.column(0).take(at), part.column(1).take(at)]
+                    yield pa.RecordBatch.from_arrays(columns, ["list", "is_nearest", "vec_id", "embedding"])
 
         return run
 
-    listed = "list int, vec_id long, embedding array<double>"
+    listed = f"list int, is_nearest boolean, vec_id long, embedding {kind}"
     sides = saved(
         posted.mapInArrow(assign(0, copies, copy_ratio), listed).withColumn("side", F.lit(0)).unionByName(
             asked.mapInArrow(assign(1, probes, probe_ratio), listed).withColumn("side", F.lit(1))
         ),
         "posting-lists",
     )
+    # The nearest list alone tells how good a hit must be; the other lists return only such hits.
+    nearest = _ranked(_hits(sides.where("is_nearest").withColumn("least", F.lit(float("-inf"))), dim, k), k)
+    least = nearest.where(F.col("rank") == k).select(F.lit(1).alias("side"), F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    bounded = sides.where("side = 1").join(least, ["side", "vec_id"], "left").unionByName(sides.where("side = 0"), allowMissingColumns=True)
+    return _ranked(_hits(bounded.fillna(float("-inf"), ["least"]), dim, k), k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query's hits; a vector found in several lists counts once."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _hits(sides: DataFrame, dim: int, k: int) -> DataFrame:
+    """Up to ``k`` hits for each query in every tile of each list it reads, none below the query's ``least`` score."""
     size = [F.greatest(F.lit(1), F.ceil(F.count(F.when(F.col("side") == i, 1)) / TILE)).cast("int").alias(f"tiles_{i}") for i in (0, 1)]
     tile = [F.pmod(F.xxhash64("vec_id"), F.col(f"tiles_{i}")).cast("int") for i in (0, 1)]
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("side") == 0, F.col("tiles_1")).otherwise(F.col("tiles_0")) - 1))
@@ -157,26 +177,27 @@ def nearest_vectors(
         .withColumn("other", other)
         .withColumn("tile_0", F.when(F.col("side") == 0, tile[0]).otherwise(F.col("other")))
         .withColumn("tile_1", F.when(F.col("side") == 1, tile[1]).otherwise(F.col("other")))
-        .select(*keys, "side", "vec_id", "embedding")
+        .select(*keys, "side", "vec_id", "embedding", "least")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, keys):
             for a, b in zip(starts[:-1], starts[1:], strict=True):
                 part = table.slice(int(a), int(b - a)).combine_chunks()
-                side, ids = part.column("side").to_numpy(), part.column("vec_id").to_numpy()
-                points = part.column("embedding").chunk(0).flatten().to_numpy().reshape(-1, dim)
-                found = _best(points[side == 1], ids[side == 1], points[side == 0], ids[side == 0], k)
+                asks, ids, least = part.column("side").to_numpy() == 1, part.column("vec_id").to_numpy(), part.column("least").to_numpy()
+                points = _matrix(part.column("embedding").chunk(0), dim)
+                found = _best(points[asks], ids[asks], least[asks], points[~asks], ids[~asks], k)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
-    hits = tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    return tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "query_id long, vec_id long, score double")
+
+
+def _matrix(embeddings: pa.Array, dim: int) -> np.ndarray:
+    return embeddings.flatten().to_numpy().reshape(-1, dim).astype(np.float64)
 
 
 def _squared_norm():
-    return F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    return F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
 
 
 def _extended(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -190,14 +211,19 @@ def _directions(queries: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, np.zeros(len(queries))]).astype(np.float32)
 
 
-def _best(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` best points of one tile, by score and then id."""
+def _best(
+    queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` best points of one tile, by score and then id, without those that score below ``least``."""
     out: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]]
     scores = queries @ points.T
-    for query, query_id, row in zip(queries, query_ids, scores, strict=True):
+    for query, query_id, bound, row in zip(queries, query_ids, least, scores, strict=True):
         row[ids == query_id] = -np.inf
-        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        at = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) & (row > -np.inf)) if np.isfinite(least) else np.flatnonzero(row > -np.inf)
+        if len(row) > k:
+            bound = max(bound, np.partition(row, -k)[-k])
+        # Rounding differs between a product of matrices and one of rows, so look a little below the bound.
+        slack = 1e-9 * (1 + abs(bound)) if np.isfinite(bound) else 0.0
+        at = np.flatnonzero((row >= bound - slack) & (row > -np.inf))
         # Row by row, so that equal vectors get exactly equal scores.
         exact = (points[at] * query).sum(1)
         order = np.lexsort((ids[at], -exact))[:k]

@@ -37,3 +37,13 @@ def test_odd_vectors_and_ties(spark):
     assert by_query == {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 39: [0, 1, 2, 3, 4], 50: [0, 1, 2, 3, 4]}
     assert {r.query_id for r in got} == {*range(40), 50}
     assert nearest_vectors(table.where("vec_id > 59"), table).count() == 0
+
+
+def test_repeated_queries_get_the_same_hits(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = table.where("vec_id < 10")
+    once = nearest_vectors(table, asked, k=6, list_size=50).collect()
+    assert len(once) == 60
+    assert sorted(nearest_vectors(table, asked.unionAll(asked), k=6, list_size=50).collect()) == sorted(once)
