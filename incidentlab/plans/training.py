@@ -344,6 +344,42 @@ def train_and_save_models(spark: SparkSession, path: str, target: str) -> DataFr
     return score_with_saved_models(records, target)
 
 
+def backtest_by_year(records: DataFrame, parallelism: int = 8) -> DataFrame:
+    """How well outcomes could have been predicted ahead of time.
+
+    For every year but the first a logistic regression is fit on all earlier years, with
+    category dictionaries learnt from them alone, and tested on that year.  Returns one row
+    per year: ``iyear, train_rows, test_rows, accuracy, auc``; ``auc`` is NULL if the year
+    has one outcome only.  The fits are independent Spark jobs, ``parallelism`` at a time.
+    """
+    spark = records.sparkSession
+    path = fresh_dir(spark, "backtest")
+    cleaned = features.clean_for_model(records.select("eventid", *CATEGORY_COLUMNS, *cleaning.ML_NUMERIC))
+    features.with_label(cleaned).write.parquet(path)
+    rows = spark.read.parquet(path)
+    sizes = {int(r["iyear"]): r["count"] for r in rows.groupBy("iyear").count().collect()}
+
+    def test_year(year: int) -> tuple[int, int, int, float, float | None]:
+        earlier = rows.where(F.col("iyear") < year)
+        index = features.fit_category_index(earlier)
+        train, test = (
+            features.index_categories(part, index).transform(features.assemble_features)
+            for part in (earlier, rows.where(F.col("iyear") == year))
+        )
+        model = models.fit_logistic(train, 0.01, 0.0)
+        result = models.compare_models({models.LOGISTIC_NAME: model}, test.select("features", "label")).first()
+        return year, sum(n for y, n in sizes.items() if y < year), sizes[year], result["accuracy"], result["auc"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(test_year, sorted(sizes)[1:]))
+    return spark.createDataFrame(found, "iyear int, train_rows long, test_rows long, accuracy double, auc double")
+
+
+def backtest_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly backtest over the standard records."""
+    return backtest_by_year(incident_records(spark, data_dir))
+
+
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classification job end to end over the standard records; returns the comparison."""
     return train_models(incident_records(spark, data_dir), fresh_dir(spark, "training_job"))
