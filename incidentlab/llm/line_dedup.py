@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from incidentlab.llm.tables import saved
 
-# A change of one word in five leaves a similarity of 0.8; shorter lines are never removed.
+# A change of one word in five leaves a similarity of 0.8; shorter lines go only if they repeat exactly.
 MIN_WORDS = 5
 
 
@@ -74,14 +74,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` of every line that repeats an earlier one, up to one word.
 
     Earlier means a smaller ``doc_id``, or a smaller line number in the same document.
-    A line goes even if the earlier line goes too.  Case and repeated spaces do not count;
-    lines of fewer than five words never go.
+    A line goes even if the earlier line goes too.  Case and repeated spaces do not count.
+    Lines of fewer than five words, which include most lines in scripts without spaces, go
+    only if all their words are the same; blank lines never go.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
-    worded = docs.select("doc_id", F.posexplode("lines").alias("line_no", "line")).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
+    written = docs.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
+    worded = written.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
     lines = saved(
-        worded.where(F.size("words") >= MIN_WORDS).select(
-            F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5(F.array_join("words", " "))).alias("digest"), _halves(F.col("words")).alias("halves")
+        worded.select(
+            F.struct("doc_id", "line_no").alias("place"),
+            F.unhex(F.md5(F.array_join("words", " "))).alias("digest"),
+            F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves"),
         ),
         "line-digests",
     )

@@ -89,16 +89,16 @@ def test_lines_match_all_pairs(spark):
     for i, line in enumerate(base):
         words = line.split()
         lines += [" ".join([*words[:i], "changed", *words[i + 1 :]]), " ".join(words[:-1]), " ".join(["more", *words]), line.upper() + "  ", " ".join(words[2:] + words[:2])]
-    lines += ["too short", "too short", ""]
+    lines += ["too short", "Too  short", "too long", "", " \t", " \t", "\u3000", "\u3000", "没有空格的一行文字", "没有空格的一行文字", "没有空格的两行文字"]
     rows = [(10 + i, "\n".join(lines[i::7])) for i in range(7)] + [(1, None), (2, "")]
     seen, expected = [], {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            if len(words) < 5 or not any(one_edit(words, other) for other in seen):
+            if not words or not any(words == other or (min(len(words), len(other)) >= 5 and one_edit(words, other)) for other in seen):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         expected[doc_id] = "\n".join(kept)
     got = line_dedup.dedupe_lines(table(spark, rows)).collect()
