@@ -8,7 +8,7 @@ Its result is written before the next stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab.llm import exact_dedup, language_id, mixing, simhash, tokenization
@@ -16,26 +16,49 @@ from incidentlab.llm.tables import saved
 from incidentlab.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is in ``chosen``; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents, written with a ``row_id`` each: a ``doc_id`` can be missing or occur twice."""
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The texts with their ``row_id`` in place of the ``doc_id``."""
+    return keyed.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _only(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``row_id`` is in ``chosen``."""
+    return keyed.join(chosen.select("row_id"), "row_id", "left_semi").drop("row_id")
+
+
+def _one_of_each(keyed: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The document of each group with the ``best`` structure, which ends in ``row_id``.
+
+    ``groups`` has the ``row_id`` of every document as ``doc_id``, and ``group_id``.
+    """
+    grouped = groups.select(F.col("doc_id").alias("row_id"), "group_id").join(keyed.select("row_id", "doc_id"), "row_id")
+    return _only(keyed, grouped.groupBy("group_id").agg(best.alias("best")).select("best.row_id"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; null texts and texts without a letter go."""
-    predicted = language_id.predict_language(docs, language_id.fit_on_documents(docs))
-    return _only(docs, predicted.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    keyed = _keyed(docs)
+    predicted = language_id.predict_language(_by_row(keyed), language_id.fit_on_documents(docs))
+    return _only(keyed, predicted.where(F.col("lang_pred") != language_id.UNDETERMINED).select(F.col("doc_id").alias("row_id")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, the one with the largest id."""
-    return _only(docs, exact_dedup.dedupe_exact(docs).where("kept"))
+    keyed = _keyed(docs)
+    groups = exact_dedup.dedupe_exact(_by_row(keyed)).withColumnRenamed("keep_id", "group_id")
+    return _one_of_each(keyed, groups, F.max(F.struct("doc_id", "row_id")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    return _only(docs, simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(_by_row(keyed)).withColumnRenamed("component_id", "group_id")
+    return _one_of_each(keyed, groups, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

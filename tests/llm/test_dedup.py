@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from incidentlab.llm import exact_dedup, line_dedup, simhash, substring_dedup
 from incidentlab.llm.graph import connected_components
 from incidentlab.llm.suffix_sort import HashedText, sort_suffixes
@@ -30,6 +31,20 @@ def test_exact_groups_match_brute_force(spark):
     assert Counter(map(tuple, exact_dedup.dedupe_exact(table(spark, rows)).collect())) == expected
 
 
+def test_stages_keep_one_row_of_each_group(spark):
+    a, b, c = sentence(1, 60), sentence(2, 60, "de"), sentence(3, 60)
+    docs = table(spark, [(3, a), (3, a), (None, a), (2, a), (None, b), (None, b), (3, c), (3, c)])
+    for stage, first in ((corpus_pipeline.without_copies, 3), (corpus_pipeline.without_near_copies, 2)):
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(first, a), (None, b), (3, c)])
+
+
+def test_texts_without_letters_go_whatever_their_id(spark):
+    docs = table(spark, [(i, sentence(i, 20), "en") for i in range(8)] + [(None, sentence(9, 20)), (None, None), (1, "12345")])
+    assert Counter(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == Counter([*range(8), None])
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = np.frombuffer(b"".join(hashlib.sha256(bytes([i, j])).digest() for i in range(40) for j in range(50)), np.uint8).reshape(-1, 32)
     sizes, placed = exact_dedup._build_levels(keys[:1500])
