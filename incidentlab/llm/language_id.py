@@ -21,20 +21,21 @@ UNDETERMINED = "und"
 GRAM = 4
 HASHES = 2
 FILTER_BITS = 20
-MAX_LANGUAGES = 64
+MASK_BITS = 64
 _LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Languages by bit number, most frequent first, and the mask at each position."""
+    """Languages by bit number, most frequent first, and each position's masks of 64 languages."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
 
     def false_positive_rates(self) -> np.ndarray:
-        return np.array([np.mean(self.masks >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]) ** HASHES
+        bit = lambda i: self.masks[:, i // MASK_BITS] >> np.uint64(i % MASK_BITS) & np.uint64(1)
+        return np.array([np.mean(bit(i)) for i in range(len(self.languages))]) ** HASHES
 
 
 def grams(text: str) -> np.ndarray:
@@ -56,48 +57,54 @@ def positions(hashed: np.ndarray, turn: int) -> np.ndarray:
 def fit_filter(labelled: DataFrame, max_documents: int = 20_000, min_share: float = 0.01) -> LanguageFilter:
     """Learn the filter from ``text`` and ``lang``.
 
-    At most about ``max_documents`` documents are used, chosen by a hash of their text;
-    that is enough for n-gram statistics.  An n-gram belongs to a language if at least
-    ``min_share`` of its documents hold it.  Only the filter, of a fixed size, and one
-    count per language reach the driver.  Rows without text or label are left out.
+    Of each language about ``max_documents`` documents are used at most, chosen by a hash
+    of their text, and never none; that is enough for n-gram statistics.  An n-gram
+    belongs to a language if at least ``min_share`` of its documents hold it.  Only the
+    filter, whose size depends on the number of languages alone, and a few numbers per
+    language reach the driver.  Rows without text or label are left out.
     """
-    usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, max_documents / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL").withColumn("place", F.xxhash64("text"))
+    found = sorted(usable.groupBy("lang").agg(F.count("*"), F.min("place")).collect(), key=lambda r: (-r[1], r[0]))
+    languages = tuple(r[0] for r in found)
+    masks = np.zeros((1 << FILTER_BITS, max(1, -(-len(languages) // MASK_BITS))), np.uint64)
+    if not languages:
+        return LanguageFilter(languages, masks)
+    last = [max(first, min(2**63 - 1, int(max_documents / n * 2**64) - 2**63)) for _, n, first in found]
+    numbers = labelled.sparkSession.createDataFrame(
+        [(lang, i, last[i]) for i, lang in enumerate(languages)], "lang string, language int, last long"
+    )
+    chosen = usable.join(F.broadcast(numbers), "lang").where("place <= last").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_language: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                by_language.setdefault(lang, []).append(np.unique(grams(text)))
-            for lang, found in by_language.items():
-                gram, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
-
-    sizes = {r[0]: r[1] for r in chosen.groupBy("lang").count().collect()}
-    languages = tuple(sorted(sizes, key=lambda x: (-sizes[x], x))[:MAX_LANGUAGES])
-    masks = np.zeros(1 << FILTER_BITS, np.uint64)
-    if not languages:
-        return LanguageFilter(languages, masks)
-    bit = F.create_map(*[F.lit(v) for i, x in enumerate(languages) for v in (x, (1 << i) - (1 << 64) * (i == 63))])
-    least = F.create_map(*[F.lit(v) for x in languages for v in (x, max(1.0, min_share * sizes[x]))])
+            by_language: dict[int, list[np.ndarray]] = {}
+            for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                by_language.setdefault(language, []).append(np.unique(grams(text)))
+            for language, held in by_language.items():
+                gram, n = np.unique(np.concatenate(held), return_counts=True)
+                columns = [pa.array(np.full(len(gram), language, np.int32)), pa.array(gram.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["language", "gram", "n"])
+
+    sizes = {r[0]: r[1] for r in chosen.groupBy("language").count().collect()}
+    least = F.array(*[F.lit(max(1.0, min_share * sizes[i])) for i in range(len(languages))])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = batch.column(0).to_numpy().view(np.uint64)
             at = np.concatenate([positions(gram, i) for i in range(HASHES)]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.tile(batch.column(1).to_numpy(), HASHES))], ["at", "mask"])
+            part, mask = (pa.array(np.tile(batch.column(i).to_numpy(), HASHES)) for i in (1, 2))
+            yield pa.RecordBatch.from_arrays([pa.array(at), part, mask], ["at", "part", "mask"])
 
     typical = (
-        chosen.mapInArrow(count, "lang string, gram long, n long")
-        .groupBy("lang", "gram")
+        chosen.mapInArrow(count, "language int, gram long, n long")
+        .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least[F.col("lang")])
-        .groupBy("gram")
-        .agg(F.bit_or(bit[F.col("lang")].cast("long")).alias("mask"))
+        .where(F.col("n") >= F.get(least, F.col("language")))
+        .groupBy("gram", F.floor(F.col("language") / MASK_BITS).cast("long").alias("part"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, language % {MASK_BITS})")).alias("mask"))
     )
-    filled = typical.mapInArrow(place, "at long, mask long").groupBy("at").agg(F.bit_or("mask").alias("mask")).toPandas()
-    masks[filled["at"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    filled = typical.mapInArrow(place, "at long, part long, mask long").groupBy("at", "part").agg(F.bit_or("mask").alias("mask")).toPandas()
+    masks[filled["at"].to_numpy(np.int64), filled["part"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, masks)
 
 
@@ -109,8 +116,10 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     letter is ``und`` with score 0.  Of equal counts the language with more training
     documents wins.  Other columns are ignored.
     """
-    languages, size = model.languages, max(8, 1 << (max(1, len(model.languages)) - 1).bit_length())
-    shared = docs.sparkSession.sparkContext.broadcast(model.masks.astype(f"u{size // 8}"))
+    languages = model.languages
+    # Bytes in which no language has a bit are not sent.
+    in_bytes = model.masks.astype("<u8").view(np.uint8)[:, : max(1, -(-len(languages) // 8))]
+    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(in_bytes))
     wrong = model.false_positive_rates()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +135,7 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 found = masks[positions(hashed, 0)]
                 for turn in range(1, HASHES):
                     found = found & masks[positions(hashed, turn)]
-                counts = np.array([np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(languages))])
+                counts = np.array([np.count_nonzero(found[:, i // 8] & np.uint8(1 << i % 8)) for i in range(len(languages))])
                 share = (counts / len(found) - wrong) / np.maximum(1 - wrong, 1e-9)
                 best.append(languages[int(np.argmax(share))])
                 scores.append(float(np.clip(share.max(), 0, 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -22,6 +23,19 @@ def test_languages_of_held_out_texts(spark):
     assert [odd[i] for i in (1, 2, 3, 7)] == ["und"] * 4 and odd[6] == "en"
 
 
+def test_many_and_rare_languages_are_all_learned(spark):
+    def text(language: int, seed: int) -> str:
+        letters = random.Random(language)
+        words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)]
+        return " ".join(random.Random(seed).sample(words, 9))
+
+    rows = [(i, text(i, i), f"l{i}") for i in range(1, 131)] + [(1000 + i, text(0, i), "l0") for i in range(400)]
+    model = language_id.fit_filter(table(spark, rows), max_documents=20)
+    assert len(model.languages) == 131 and model.languages[0] == "l0"
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_language(table(spark, rows), model).collect()}
+    assert got == {r[0]: r[2] for r in rows}
+
+
 def test_languages_without_labels(spark):
     docs = table(spark, [(1, "some text"), (2, None)])
     assert {r.lang_pred for r in language_id.predict_language(docs, language_id.fit_on_documents(docs)).collect()} == {"und"}
