@@ -1,7 +1,7 @@
 """Find personal data, and the words that would still reveal it once it is masked.
 
 Addresses, card and phone numbers are found by their form.  Masking them is not
-enough when a word near one hardly occurs elsewhere: it identifies the same person.
+enough when a word of the same text hardly occurs elsewhere: it identifies the same person.
 How strongly a word discloses an entity is measured over the corpus, as their
 pointwise mutual information divided by the entity's own information: 1 means the
 word occurs with that entity alone, 0 that it tells nothing about it.
@@ -10,8 +10,10 @@ word occurs with that entity alone, 0 that it tells nothing about it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +24,8 @@ from incidentlab.llm.tables import saved
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = "generalise", "remove"
 _ALL_KINDS = (*KINDS, GENERALISE, REMOVE)
-# Words looked at on each side of an entity.
-NEAR_WORDS = 5
-_NEAR_CHARS = 200
-_COUNTER_WORDS = 200_000
+# Words that a task holds before it passes them on.
+_HELD_WORDS = 200_000
 
 _LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -33,7 +33,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WORD = re.compile(r"[^\W\d_]{4,}")
+_LETTERS = re.compile(r"[^\W\d_]+")
+# Chinese and Japanese put no spaces between words: there every two neighbours count as one.
+_JOINED = "\u3041-\u3096\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_JOINED = re.compile(f"[{_JOINED}]")
+_WORD = re.compile(f"[^\\W\\d_{_JOINED}]+|([{_JOINED}])(?=[{_JOINED}])|(?<![{_JOINED}])[{_JOINED}]")
 
 Span = tuple[str, int, int]
 
@@ -73,29 +77,42 @@ def find_entities(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def near_words(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Spans of the nearest words on both sides, whole words only."""
-    low = max(0, start - _NEAR_CHARS)
-    before = [m.span() for m in _WORD.finditer(text, low, start) if m.start() > low or not low]
-    high = min(len(text), end + _NEAR_CHARS)
-    after = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)]
-    yield from before[-NEAR_WORDS:]
-    yield from after[:NEAR_WORDS]
+def word_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the words of a text are, of any length."""
+    for m in _WORD.finditer(text):
+        yield m.start(), m.end() + (m.lastindex == 1)
+
+
+def distinct_words(text: str) -> set[str]:
+    """The words of a text in lower case."""
+    if _HAS_JOINED.search(text):
+        return {text[a:b].lower() for a, b in word_spans(text)}
+    return {word.lower() for word in set(_LETTERS.findall(text))}
+
+
+def words_beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Where the words are that no entity overlaps; ``spans`` are sorted by start."""
+    starts, ends = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
+    for a, b in word_spans(text):
+        earlier = bisect_left(starts, b)
+        if not earlier or ends[earlier - 1] <= a:
+            yield a, b
 
 
 _SPAN = "struct<kind: string, start: int, end: int>"
 _SCAN_SCHEMA = (
-    f"doc_id long, spans array<{_SPAN}>, near array<struct<entity: string, term: string, start: int, end: int>>, "
+    f"doc_id long, spans array<{_SPAN}>, entities array<string>, words array<struct<term: string, start: int, end: int>>, "
     "term string, n long, docs long"
 )
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its entities and the words near them; and word counts."""
+    """One row per document with its entities and, if it has any, its words; and word counts."""
     schema = pa.schema([
         ("doc_id", pa.int64()),
         ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-        ("near", pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
+        ("entities", pa.list_(pa.string())),
+        ("words", pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
         ("term", pa.string()),
         ("n", pa.int64()),
         ("docs", pa.int64()),
@@ -108,23 +125,23 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pylist(rows, schema)
 
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words.update(set(_WORD.findall(text.lower())))
+            words.update(distinct_words(text))
             spans = find_entities(text)
-            near = {
-                (f"{kind}:{text[a:b].lower()}", text[x:y].lower(), x, y)
-                for kind, a, b in spans
-                for x, y in near_words(text, a, b)
-                if not any(x < d and c < y for _, c, d in spans)
-            }
+            beside = [{"term": text[a:b].lower(), "start": a, "end": b} for a, b in words_beside(text, spans)] if spans else []
             rows.append({
                 "doc_id": doc_id,
                 "spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans],
-                "near": [dict(zip(("entity", "term", "start", "end"), x, strict=True)) for x in sorted(near)],
+                "entities": sorted({f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}),
+                "words": beside,
                 "docs": 1,
             })
-            if len(words) > _COUNTER_WORDS:
+            held += len(beside)
+            if held > _HELD_WORDS:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+            if len(words) > _HELD_WORDS:
                 yield counted()
         yield pa.RecordBatch.from_pylist(rows, schema)
     yield counted()
@@ -137,21 +154,30 @@ def find_private_spans(
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of ``kind, start,
     end`` in code points (end exclusive) by start and then kind.  Besides the kinds
-    found by form, a word near an entity is marked ``generalise`` or ``remove`` when it
-    discloses that entity to at least ``generalise_at`` or ``remove_at`` and both occur
-    together in ``min_documents`` documents or more.  Null texts are empty and have no
-    spans; rows that repeat a ``doc_id`` are scanned separately.
+    found by form, every word of a text with an entity is marked ``generalise`` or
+    ``remove`` when it discloses that entity to at least ``generalise_at`` or ``remove_at``
+    and both occur together in ``min_documents`` documents or more: any rare word of a
+    single text would seem to disclose what stands there.  Null texts are empty and have
+    no spans; rows that repeat a ``doc_id`` are scanned separately.
     """
     scanned = saved(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_scan, _SCAN_SCHEMA),
         "private-spans",
     )
-    by_doc = scanned.where("docs IS NOT NULL").select(F.struct("doc_id", F.xxhash64("spans", "near")).alias("row"), "doc_id", "spans", "near")
+    by_doc = scanned.where("docs IS NOT NULL").select(F.struct("doc_id", F.xxhash64("spans", "words")).alias("row"), "doc_id", "spans", "entities", "words")
     total = by_doc.count()
-    near = by_doc.where(F.size("near") > 0).select("row", F.inline("near"))
-    entities = near.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
+    named = by_doc.where(F.size("entities") > 0).select("row", "entities", "words").dropDuplicates(["row"])
+    holders = named.select("row", F.explode("entities").alias("entity"))
+    # An entity in fewer documents cannot share enough of them with any word.
+    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_documents)
+    beside = holders.join(entities.select("entity"), "entity").join(named.select("row", "words"), "row")
     terms = scanned.where("term IS NOT NULL").groupBy("term").agg(F.sum("n").alias("n_term"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_both")).where(F.col("n_both") >= min_documents)
+    pairs = (
+        beside.select("entity", F.explode(F.array_distinct("words.term")).alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= min_documents)
+    )
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     disclosure = F.lit(1.0) - F.log(F.col("n_term") / F.col("n_both")) / information
     telling = (
@@ -161,9 +187,10 @@ def find_private_spans(
         .select("entity", "term", F.when(disclosure >= remove_at, REMOVE).when(disclosure >= generalise_at, GENERALISE).alias("kind"))
         .where("kind IS NOT NULL")
     )
-    # Of several entities near one word the strongest mark counts.
+    # Of several entities beside one word the strongest mark counts.
     marked = (
-        near.join(telling, ["entity", "term"])
+        beside.select("row", "entity", F.inline("words"))
+        .join(telling, ["entity", "term"])
         .groupBy("row", "start", "end")
         .agg(F.max("kind").alias("kind"))
         .groupBy("row")

@@ -86,6 +86,16 @@ def test_words_that_disclose_an_entity_are_marked(spark):
     assert {len(r.spans) for r in pii.find_private_spans(table(spark, odd_rows())).collect()} == {0}
 
 
+def test_short_and_distant_words_disclose_too(spark):
+    # The names and the address are made up for the test.
+    told = [(i, f"Lee {sentence(i, 80)} jo@mail.example {sentence(i + 9, 80)} 住在王伟。") for i in range(5)]
+    clean = [(i, f"{sentence(i, 30)} 住在") for i in range(10, 90)]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in pii.find_private_spans(table(spark, told + clean)).collect()}
+    assert all(not found[i] for i, _ in clean)
+    for i, text in told:
+        assert {text[a:b] for kind, a, b in found[i] if kind == pii.REMOVE} == {"Lee", "在王", "王伟"}
+
+
 @pytest.fixture(scope="module")
 def model_file() -> str:
     if "TOKENIZER_DIR" not in os.environ:
