@@ -3,6 +3,7 @@
 The quoted levels of a message tell which message it answers: level one repeats the
 text of its parent, level two that of the parent's parent, and so on.  Hashing this
 chain finds the parent even when short answers ("Thanks.") occur in many threads.
+Who quotes only parts of a message is linked by the lines and paragraphs that both hold.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from incidentlab.llm.tables import saved
 
 _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 _INTRODUCTION = re.compile(r"[ \t]*On\b.{0,200}\bwrote:[ \t]*")
 
 
@@ -47,6 +49,19 @@ def chain_keys(levels: list[str]) -> list[str]:
     return keys
 
 
+def unit_keys(levels: list[str]) -> list[int]:
+    """Sorted hashes of all lines and paragraphs with their level, ignoring case and white space.
+
+    They are odd for the first level and even for all others.
+    """
+    found = set()
+    for level, text in enumerate(levels):
+        for unit in {" ".join(x.lower().split()) for x in (*text.split("\n"), *_BLANK_LINES.split(text))} - {""}:
+            digest = hashlib.blake2b(f"{level} {unit}".encode(), digest_size=8).digest()
+            found.add(int.from_bytes(digest, "big", signed=True) & ~1 | (level == 0))
+    return sorted(found)
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Link every message to the one it quotes and name its conversation.
 
@@ -55,7 +70,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``parent_id`` (null for a first message), ``depth`` (answers between the two) and
     ``text`` without quotes.  Sorting by conversation, depth and id gives the order of
     replies.  The parent is the earliest message whose text, followed by its own quotes,
-    equals the quoted chain; a message that quotes nothing known starts a conversation.
+    equals the quoted chain.  If there is none, it is an earlier message that wrote a quoted
+    line or paragraph, see ``_by_parts``; a message that quotes nothing known starts a
+    conversation.
     A null text is empty; other columns are ignored.
     """
 
@@ -67,12 +84,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
                 pa.array([x[0] for x in levels], pa.string()),
                 pa.array([chain_keys(x) for x in levels], pa.list_(pa.string())),
                 pa.array([chain_keys(x[1:])[-1] if len(x) > 1 else None for x in levels], pa.string()),
+                pa.array([unit_keys(x) for x in levels], pa.list_(pa.int64())),
+                pa.array([unit_keys(x[1:]) for x in levels], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["message_id", "text", "own_keys", "quoted_key"])
+            yield pa.RecordBatch.from_arrays(columns, ["message_id", "text", "own_keys", "quoted_key", "own_units", "quoted_units"])
 
     parsed = saved(
         messages.select(F.col("message_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-            parse, "message_id long, text string, own_keys array<string>, quoted_key string"
+            parse,
+            "message_id long, text string, own_keys array<string>, quoted_key string, own_units array<long>, quoted_units array<long>",
         ),
         "parsed-messages",
     )
@@ -84,7 +104,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.min("original").alias("parent_id"))
     )
-    threads = _roots(saved(parents, "message-parents"))
+    whole = saved(parents, "message-parents")
+    open_answers = parsed.where(F.size("quoted_units") > 0).join(whole, "message_id", "left_anti")
+    threads = _roots(saved(whole.unionByName(_by_parts(open_answers, parsed)), "message-parents"))
     return parsed.join(threads, "message_id", "left").select(
         "message_id",
         F.coalesce("root", "message_id").alias("conversation_id"),
@@ -94,6 +116,44 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
+def _by_parts(answers: DataFrame, messages: DataFrame) -> DataFrame:
+    """``message_id, parent_id`` of answers that quote only parts of earlier messages.
+
+    Compared are the first writer of every quoted line and paragraph and all writers of
+    the rarest one.  The parent shares most of them with the quote, deeper levels
+    included, and wrote at least one itself; of equals it is the earliest.  Equal quotes
+    and equal messages are compared once.
+    """
+    answers = answers.select("message_id", F.xxhash64("quoted_units").alias("quote"), "quoted_units")
+    quotes = saved(answers.groupBy("quote").agg(F.first("quoted_units").alias("quoted_units")), "partial-quotes")
+    texts = messages.groupBy(F.xxhash64("own_units").alias("same")).agg(F.min("message_id").alias("original"), F.first("own_units").alias("own_units"))
+    texts = saved(texts.drop("same"), "distinct-messages")
+    written = texts.select("original", F.explode("own_units").alias("unit"))
+    writers = written.groupBy("unit").agg(F.count("*").alias("n"), F.min("original").alias("first"))
+    known = (
+        quotes.select("quote", F.explode("quoted_units").alias("unit"))
+        .join(writers, "unit")
+        .groupBy("quote")
+        .agg(F.min(F.struct("n", "unit"))["unit"].alias("unit"), F.collect_set(F.when(F.col("unit") % 2 != 0, F.col("first"))).alias("firsts"))
+    )
+    known = saved(known, "quoted-parts")
+    candidates = known.join(written, "unit").select("quote", "original").union(known.select("quote", F.explode("firsts"))).distinct()
+    shared = (
+        candidates.join(quotes, "quote")
+        .join(texts, "original")
+        .select("quote", "original", F.array_intersect("own_units", "quoted_units").alias("units"))
+        .where(F.exists("units", lambda unit: unit % 2 != 0))
+        .groupBy("quote", F.size("units").alias("n"))
+        .agg(F.min("original").alias("original"))
+    )
+    return (
+        answers.join(shared, "quote")
+        .where("original < message_id")
+        .groupBy("message_id")
+        .agg(F.max_by("original", F.struct("n", -F.col("original"))).alias("parent_id"))
+    )
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Follow all links to their ends, doubling the distance in every pass.
 

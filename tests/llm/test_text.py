@@ -145,6 +145,25 @@ def test_threads_are_rebuilt_from_quotes(spark):
     assert {r.message_id: r.text for r in got}[2] == "Yes." and len(got) == 9
 
 
+def test_partial_quotes_find_their_message(spark):
+    # The mails are made up for the test.
+    mails = [
+        (1, "Hello,\nthe roof leaks.\n\nWho can\nrepair it?"),
+        (2, "Hello,\nthe lift is stuck."),
+        (3, "I can.\n> Who can repair it?"),
+        (4, "Since when?\n> hello,\n> the lift is  stuck.\n> (shortened)"),
+        (5, "Both are known.\n> the roof leaks.\nand\n> the lift is stuck."),
+        (6, "Thanks.\n> I can.\n> > Who can"),
+        (7, "Thanks.\n> Since when?\n> > the lift is stuck."),
+        (8, "Welcome.\n> Thanks.\n> > Since when?"),
+        (9, "Early\n> written later"),
+        (10, "written later\nthan quoted"),
+    ]
+    got = quoted_threads.link_quotes(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3, 7: 4, 8: 7, 9: None, 10: None}
+    assert {r.message_id: r.conversation_id for r in got}[8] == 2
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, sentence(i, 5 + i * i % 60), None, "abcd"[i % 4] if i % 9 else None) for i in range(400)]
     mix = mixing.mix_sources(table(spark, rows + [(900, None, None, "a")])).collect()
