@@ -41,9 +41,15 @@ def _one_of_each(keyed: DataFrame, groups: DataFrame, best: Column) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; null texts and texts without a letter go."""
+    """Keep documents whose language can be told; null texts and texts without a letter go.
+
+    Without labels to learn from, all texts with a letter stay.
+    """
+    model = language_id.fit_on_documents(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     keyed = _keyed(docs)
-    predicted = language_id.predict_language(_by_row(keyed), language_id.fit_on_documents(docs))
+    predicted = language_id.predict_language(_by_row(keyed), model)
     return _only(keyed, predicted.where(F.col("lang_pred") != language_id.UNDETERMINED).select(F.col("doc_id").alias("row_id")))
 
 

@@ -45,6 +45,11 @@ def test_texts_without_letters_go_whatever_their_id(spark):
     assert Counter(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == Counter([*range(8), None])
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = table(spark, [(1, "some text"), (2, None), (3, "12345"), (None, "漢字")])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, None}
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = np.frombuffer(b"".join(hashlib.sha256(bytes([i, j])).digest() for i in range(40) for j in range(50)), np.uint8).reshape(-1, 32)
     sizes, placed = exact_dedup._build_levels(keys[:1500])
