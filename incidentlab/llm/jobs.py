@@ -7,7 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.llm import exact_dedup, language_id, line_dedup, mixing, pii, simhash, substring_dedup, tokenization, vector_search
+from incidentlab.llm import (
+    alignment,
+    exact_dedup,
+    language_id,
+    lexical_search,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    tokenization,
+    vector_search,
+)
+from incidentlab.llm.tables import saved
 from incidentlab.sources.tables import read_table
 
 
@@ -92,3 +106,29 @@ def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from the part of the table ``labels`` that is not held out.
+
+    Of several labels for one document the more frequent one counts; a draw counts as good.
+    """
+    measured = saved(quality.measure(read_table(spark, data_dir, "documents")), "text-statistics")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
+    model = quality.fit(measured.where(~quality.held_out()).join(labels, "doc_id"))
+    return quality.score(measured, model).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted", "log_odds")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best: where its text or its topic may have leaked into the corpus."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens in two vocabularies line up, and how usual their links are in the corpus."""
+    files = alignment.default_files()
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(aligned.withColumn("groups", digest), alignment.vocabulary_size(files[1])).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
