@@ -25,6 +25,9 @@ from incidentlab.llm.tables import saved
 
 # How byte-level vocabularies cut a text before they merge: contractions, words, numbers, other signs, white space.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern runs out of stack on about a million spaces in a row.  From this length on, texts
+# are encoded by a slower call that reports it, and those affected by a library without the limit.
+LONG = 100_000
 # Characters aligned at once, and characters of the documents that share one table of link counts.
 CHUNK, BLOCK = 1_500_000, 12_000_000
 # Links of one group that are listed one by one; in larger groups equal tokens are counted first.
@@ -54,10 +57,11 @@ def byte_level_encoder(file: str) -> Encoder:
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
+        if len(text) < LONG:
+            return encoding.encode_ordinary(text)
         try:
             return encoding.encode(text, disallowed_special=())
         except ValueError:
-            # The pattern runs out of stack on about a million spaces in a row; this library is slower, but has no limit.
             return _patient_encoder(file).encode(text, add_special_tokens=False).ids
 
     return lambda texts: [encode(text) for text in texts], output
