@@ -18,8 +18,8 @@ WHITESPACE = " \t\n\r\f\v"
 # also take '1d', '0x1p3', 'NaN' or 'Infinity'; the pattern keeps those out.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A calendar date written yyyy-mm-dd, optionally followed by a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+# A calendar date written yyyy-mm-dd, optionally followed by a time of day; nothing may follow, not even a line break.
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1

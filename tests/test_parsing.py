@@ -31,6 +31,11 @@ def test_iso_dates_must_be_real(spark):
     assert [r["m"] for r in df.collect()] == [3, None, None, None, 3, 2, None, None]
 
 
+def test_nothing_but_a_time_may_follow_a_date(spark):
+    values = ["2001-05-03\n", "2001-05-03 99:99", "2001-05-03 24:00", "2001-05-03 23:59:60", "2001-05-03 23:59", "2001-05-03T07:08:09.5", "2001-05-03 "]
+    assert [r.m for r in _one_col(spark, values).select(month_of("v").alias("m")).collect()] == [None] * 4 + [5, 5, None]
+
+
 def test_place_keys_ignore_case_padding_and_unicode_form(spark):
     composed = "São  Paulo"
     decomposed = unicodedata.normalize("NFD", " SÃO PAULO ")
