@@ -274,7 +274,9 @@ def train_models(records: DataFrame, target: str) -> DataFrame:
     get one extra index), both models are tuned by 5-fold cross-validation on
     training rows and the refit best models are compared on the test rows.
     ``target`` gets the dictionaries, the grid scores, both models, the test predictions
-    and the comparison, which is returned; the job fails if it holds earlier ones.
+    and the comparison, which is returned; the job fails if it holds earlier ones.  Scores of
+    single fits are kept there too, so a job that was stopped during the search can be
+    started again and goes on.
     """
     spark = records.sparkSession
     rows = (
@@ -287,16 +289,16 @@ def train_models(records: DataFrame, target: str) -> DataFrame:
         train_rows = rows.filter(F.col("split") == "train")
         test_rows = rows.filter(F.col("split") == "test")
         index = features.fit_category_index(train_rows)
-        index.table.write.parquet(f"{target}/dictionaries")
         encode = lambda part: features.index_categories(part, index).transform(features.assemble_features)
         train = encode(train_rows).select("eventid", "features", "label", "fold")
         test = encode(test_rows).select("eventid", "features", "label")
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            lr_search = pool.submit(models.tune_logistic, train)
-            mlp_search = pool.submit(models.tune_mlp, train)
+            lr_search = pool.submit(models.tune_logistic, train, store=f"{target}/search")
+            mlp_search = pool.submit(models.tune_mlp, train, store=f"{target}/search")
             lr, lr_grid = lr_search.result()
             mlp, mlp_grid = mlp_search.result()
+        index.table.write.parquet(f"{target}/dictionaries")
         lr_grid.write.parquet(f"{target}/logistic_grid")
         mlp_grid.write.parquet(f"{target}/mlp_grid")
         best = {models.LOGISTIC_NAME: lr.best_model, models.MLP_NAME: mlp.best_model}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from incidentlab.functions.parsing import parse_int
 from incidentlab.operators import features
-from incidentlab.plans import training
+from incidentlab.operators.evaluation import auc_value
+from incidentlab.plans import feed, training
 from incidentlab.sources.tables import incident_records
 
 
@@ -35,3 +37,33 @@ def test_logistic_grid_scores(spark, data_root):
     assert best.is_best and all(0.5 - 1e-9 <= r.mean_auc <= 1 for r in rows)
     full_l1 = next(r for r in rows if r.reg_param == 1.0 and r.elastic_net == 1.0)
     assert abs(full_l1.mean_auc - 0.5) < 0.01
+
+
+def test_predictions_follow_a_linear_score(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    scored = training.predict(spark, data_dir)
+    test = training.model_table(spark, data_dir).where("split = 'test'").select("eventid", "label", features.features_as_array("features").alias("x"))
+    rows = scored.dropDuplicates(["eventid"]).join(test.dropDuplicates(["eventid"]), "eventid").collect()
+    assert scored.count() == test.count() and len(rows) > 1_000
+    p = np.array([r.probability for r in rows])
+    assert ((p >= 0) & (p <= 1)).all() and all(r.prediction == float(r.probability > 0.5) for r in rows)
+    x = np.array([[1.0, *r.x] for r in rows])
+    x /= np.maximum(np.abs(x).max(axis=0), 1e-12)
+    score = np.log(p / (1 - p))
+    assert np.allclose(x @ np.linalg.lstsq(x, score, rcond=None)[0], score, atol=1e-6)
+    table = spark.createDataFrame([(r.probability, r.label) for r in rows], "probability double, label double")
+    assert auc_value(table, score_col="probability") >= 0.6
+
+
+def test_training_job_beats_majority_and_chance(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = {r.model: r for r in training.training_job(spark, data_dir).collect()}
+    majority = _majority_share(spark, data_dir)
+    assert len(rows) == 2 and all(0.6 <= r.auc <= 0.97 and r.accuracy >= majority - 0.01 for r in rows.values())
+
+
+def test_only_new_feed_incidents_are_scored_once(spark, small_dir):
+    rows = feed.score_feed_incidents(spark, small_dir).collect()
+    known = {r.eventid for r in incident_records(spark, small_dir).select("eventid").collect()}
+    assert rows and len({r.eventid for r in rows}) == len(rows) and not known & {r.eventid for r in rows}
+    assert all(0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5) for r in rows)
