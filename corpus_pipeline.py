@@ -17,8 +17,11 @@ from incidentlab.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents, written with a ``row_id`` each: a ``doc_id`` can be missing or occur twice."""
-    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "keyed-documents")
+    """The documents, written with a ``row_id`` each: a ``doc_id`` can be missing or occur twice.
+
+    Several stages keep such a copy of the whole corpus at a time, so it is compressed well.
+    """
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "keyed-documents", compression="zstd")
 
 
 def _by_row(keyed: DataFrame) -> DataFrame:
@@ -69,17 +72,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its share; texts without words go."""
-    mix = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max(F.col("taken") / F.col("size")).cast("int").alias("mixed_times")
-    )
-    joined = docs.join(mix, docs["doc_id"].eqNullSafe(mix["mixed_id"]))
-    repeated = joined.withColumn("mixed_times", F.explode(F.array_repeat(F.lit(1), F.col("mixed_times"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    keyed = _keyed(docs)
+    mix = mixing.mix_sources(keyed.select(F.col("row_id").alias("doc_id"), "text", "source")).where("taken > 0")
+    times = mix.select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).cast("int").alias("mixed_times"))
+    repeated = keyed.join(times, "row_id").withColumn("mixed_times", F.explode(F.array_repeat(F.lit(1), F.col("mixed_times"))))
+    return repeated.select(*[keyed[c] for c in docs.columns])
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document as vocabulary pieces."""
-    return tokenization.encode(docs, tokenization.default_model_file())
+    """Two sampled segmentations of every document as vocabulary pieces; a document mixed in twice gets other ones each time."""
+    return tokenization.encode(docs, tokenization.default_model_file(), noise=F.xxhash64("doc_id", F.monotonically_increasing_id()))
 
 
 STAGES = [

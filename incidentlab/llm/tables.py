@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from incidentlab.sources.workspace import fresh_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Cuts the lineage in a way that survives lost executors, and lets several
-    later steps read one result without computing it again.
+    later steps read one result without computing it again.  ``options`` are those
+    of Spark's Parquet writer.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

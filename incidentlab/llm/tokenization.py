@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -310,25 +310,27 @@ def _log_inclusion(margin: float) -> float:
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("sample", pa.int32()), ("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
 
 
-def encode(docs: DataFrame, model_file: str, k: int = 2, seed: int = 11) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, k: int = 2, seed: int = 11, noise: Column | None = None) -> DataFrame:
     """Draw ``k`` distinct segmentations of each whole text, the same ones on every run.
 
     Returns ``doc_id, sample`` (from 1, best perturbed score first), ``pieces`` (vocabulary
-    ids), ``log_prob`` and ``log_inclusion``.  The noise is seeded by ``doc_id``.  A null
-    text is encoded as an empty one; rows that repeat a ``doc_id`` are encoded each.
+    ids), ``log_prob`` and ``log_inclusion``.  The noise is seeded by ``doc_id``, or by a
+    column of whole numbers given as ``noise``, so rows that repeat a ``doc_id`` can get
+    segmentations of their own.  A null text is encoded as an empty one.
     ``model_file`` must exist on every executor under this path.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
         for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
+            ids, texts, rows = (c.to_pylist() for c in batch.columns)
             sizes = np.cumsum([len(t) for t in texts]) // _CHUNK
             for a, b in _runs(sizes):
-                keys = np.array([((x or 0) + (seed << 40)) % (1 << 64) for x in ids[a:b]], np.uint64)
+                keys = np.array([((x or 0) + (seed << 40)) % (1 << 64) for x in rows[a:b]], np.uint64)
                 yield _encoded(ids[a:b], sample_segmentations(texts[a:b], keys, k, vocab))
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+    row = (F.col("doc_id") if noise is None else noise).cast("long")
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), row.alias("noise")).mapInArrow(
         run, "doc_id long, sample int, pieces array<int>, log_prob double, log_inclusion double"
     )
 
