@@ -18,23 +18,27 @@ MIN_WORDS = 5
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " "), "")
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of a line's first and last half, with the places where an edit can be.
+def _rests(words: Column) -> Column:
+    """Hashes of a line without each of its quarters, with the places where an edit can be.
 
-    One edit touches one half only, so lines one edit apart share the other.  The halves
-    are also taken for a line one word shorter, which the partner may be.
+    One edit touches one quarter only, so lines one edit apart share the three others.  The
+    quarters are those of a line of the same length or one word shorter, which the
+    partner may be; what follows the edited quarter is counted from the end.
     """
     n = F.size(words)
-    entry = lambda i, h, start, low, high: F.struct(
-        F.xxhash64(F.lit(i), h, F.slice(words, start, h)).alias("half"), low.cast("int").alias("low"), high.cast("int").alias("high")
-    )
-    lengths = [F.floor((n - less) / 2).cast("int") for less in (0, 1)]
-    return F.array_distinct(
-        F.array(*[entry(0, h, F.lit(1), h, n - 1) for h in lengths], *[entry(1, h, n - h + 1, F.lit(0), n - h - 1) for h in lengths])
-    )
+    entries = []
+    for less in (0, 1):
+        cut = [F.floor((n - less) * k / 4).cast("int") for k in range(5)]
+        part = lambda k, shift, cut=cut: F.xxhash64(F.slice(words, cut[k] + shift + 1, cut[k + 1] - cut[k]))
+        left = [part(k, 0) for k in range(3)]
+        right = [part(k, less) for k in range(1, 4)]
+        for k in range(4):
+            key = F.xxhash64(F.lit(k), n - less, *left[:k], *right[k:])
+            entries.append(F.struct(key.alias("rest"), cut[k].alias("low"), (cut[k + 1] + less - 1).alias("high")))
+    return F.array(*entries)
 
 
 def _without(words: Column, index: Column) -> Column:
@@ -52,56 +56,63 @@ def _variants(words: Column, low: Column, high: Column) -> Column:
     place of the missing word: lines that share one differ in that word.  A ``shorter``
     key equals the ``whole`` key of a line that lacks the word.
     """
+    xor = lambda values, start: F.aggregate(values, start, lambda a, b: a.bitwiseXOR(b))
+    zero = F.lit(0).cast("long")
     here = F.transform(words, lambda w, i: F.xxhash64(w, i))
     moved = F.transform(words, lambda w, i: F.xxhash64(w, i - 1))
-    both = F.zip_with(here, moved, lambda a, b: a.bitwiseXOR(b))
-    xor = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    before = F.aggregate(
-        both, F.array(F.lit(0).cast("long")), lambda done, x: F.array_append(done, F.element_at(done, -1).bitwiseXOR(x))
-    )
-    total = xor(moved)
-    missing = F.zip_with(F.slice(before, F.lit(1), F.size(words)), moved, lambda a, b: a.bitwiseXOR(b).bitwiseXOR(total))
-    missing = F.slice(missing, low + 1, high - low + 1)
+    edited = lambda values: F.slice(values, low + 1, high - low + 1)
+    # From here on only the words that can differ: the key with word i left out, for each i in turn.
+    first = xor(F.slice(here, F.lit(1), low), xor(F.slice(moved, low + 1, F.size(words)), zero))
+    steps = F.zip_with(edited(here), edited(moved), lambda a, b: F.struct(a.alias("here"), b.alias("moved")))
+    before = F.aggregate(steps, F.array(first), lambda done, x: F.array_append(done, F.element_at(done, -1).bitwiseXOR(x["here"]).bitwiseXOR(x["moved"])))
+    missing = F.zip_with(F.slice(before, F.lit(1), high - low + 1), edited(moved), lambda a, b: a.bitwiseXOR(b))
     entry = lambda kind, index, key: F.struct(F.lit(kind).alias("kind"), index.alias("index"), key.alias("key"))
     return F.concat(
-        F.array(entry("whole", F.lit(-1), F.xxhash64(F.lit(-1), F.size(words), xor(here)))),
+        F.array(entry("whole", F.lit(-1), F.xxhash64(F.lit(-1), F.size(words), xor(here, zero)))),
         F.transform(missing, lambda key, i: entry("shorter", i + low, F.xxhash64(F.lit(-1), F.size(words) - 1, key))),
         F.transform(missing, lambda key, i: entry("changed", i + low, F.xxhash64(i + low, F.size(words), key))),
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` of every line that repeats an earlier one, up to one word.
+def _document() -> Column:
+    """What tells documents apart: the id, and the text, since ids can be missing or repeat."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
+
 
-    Earlier means a smaller ``doc_id``, or a smaller line number in the same document.
-    A line goes even if the earlier line goes too.  Case and repeated spaces do not count.
-    Lines of fewer than five words, which include most lines in scripts without spaces, go
-    only if all their words are the same; blank lines never go.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc, line_no`` of every line that repeats an earlier one, up to one word.
+
+    ``doc`` is the document's id and a hash of its text, so that texts with one id keep lines
+    of their own.  Earlier means a smaller ``doc`` (a missing id comes first), or a smaller
+    line number in the same document.  A line goes even if the earlier line goes too.  Case
+    and white space between words do not count.  Lines of fewer than five words, which
+    include most lines in scripts without spaces, go only if all their words are the same;
+    blank lines never go.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
-    written = docs.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
-    worded = written.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
+    docs = docs.select(_document(), F.split("text", "\n").alias("lines"))
+    written = docs.select("doc", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
+    worded = written.select("doc", "line_no", _words(F.col("line")).alias("words"))
     lines = saved(
         worded.select(
-            F.struct("doc_id", "line_no").alias("place"),
+            F.struct("doc", "line_no").alias("place"),
             F.unhex(F.md5(F.array_join("words", " "))).alias("digest"),
-            F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves"),
+            F.when(F.size("words") >= MIN_WORDS, _rests(F.col("words"))).alias("rests"),
         ),
         "line-digests",
     )
     # Equal lines first: one row stands for all of them from here on.
-    distinct = saved(lines.groupBy("digest").agg(F.min("place").alias("place"), F.min("halves").alias("halves")), "distinct-lines")
+    distinct = saved(lines.groupBy("digest").agg(F.min("place").alias("place"), F.min("rests").alias("rests")), "distinct-lines")
     copies = lines.alias("a").join(distinct.alias("b"), "digest").where("a.place > b.place").select(F.col("a.place").alias("place"))
 
-    halves = distinct.select("place", F.inline("halves"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = halves.join(shared, "half").groupBy("place").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    by_doc = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("place", "low", "high")).alias("wanted"))
+    rests = distinct.select("place", F.inline("rests"))
+    shared = rests.groupBy("rest").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = rests.join(shared, "rest").groupBy("place").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    by_doc = wanted.groupBy("place.doc").agg(F.collect_list(F.struct("place", "low", "high")).alias("wanted"))
     texts = saved(
-        docs.join(by_doc, "doc_id")
+        docs.join(by_doc, "doc")
         .select("lines", F.inline("wanted"))
         .select("place", _words(F.get("lines", F.col("place.line_no"))).alias("words"), "low", "high")
-        .where(F.size("words") > F.col("high")),
+        .distinct(),
         "candidate-lines",
     )
 
@@ -127,13 +138,13 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     """Each text without the lines that repeat an earlier line, up to one word.
 
     Returns one row per input row: ``doc_id, text, n_lines, n_removed``.  A null text is
-    empty and has one line.  Rows that repeat a ``doc_id`` lose the same line numbers.
+    empty and has one line.  Rows that are equal in id and text lose the same lines.
     """
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    removed = repeated_lines(docs).groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.when(F.col("removed").isNull(), lines).otherwise(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)))
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(removed, "doc_id", "left")
-        .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+        docs.select(_document(), "text")
+        .join(removed, "doc", "left")
+        .select("doc.doc_id", F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
     )

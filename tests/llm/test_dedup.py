@@ -126,6 +126,27 @@ def test_lines_match_all_pairs(spark):
     assert sum(r.n_removed for r in got) > 10
 
 
+def test_lines_one_word_apart_at_any_place(spark):
+    words = "one two three four five six seven eight nine ten eleven".split()
+    rows = []
+    for n in range(5, 12):
+        base = [f"{w}{n}" for w in words[:n]]
+        changed = [" ".join([*base[:i], "other", *base[i + 1 :]]) for i in range(n)]
+        shorter = [" ".join(base[:i] + base[i + 1 :]) for i in range(n)] if n > 5 else []
+        rows += [(100 * n, " ".join(base))] + [(100 * n + i, line) for i, line in enumerate(changed + shorter, 1)]
+    got = {r.doc_id: r.n_removed for r in line_dedup.dedupe_lines(table(spark, rows)).collect()}
+    assert got == {i: int(i % 100 > 0) for i, _ in rows}
+
+
+def test_lines_of_texts_with_one_id_or_none(spark):
+    own, common = sentence(1, 9), sentence(2, 9, "de")
+    rows = [(7, f"{common}\n{own}"), (7, f"alone here\n{common}\r"), (None, f"x\n{own}"), (None, "All rights reserved."), (9, "All\trights reserved.\r")]
+    got = Counter((r.doc_id, r.text) for r in line_dedup.dedupe_lines(table(spark, rows)).collect())
+    kept = [t for _, t in got.elements()]
+    assert sum(own in t for t in kept) == 1 == sum(common in t for t in kept) and sum("reserved" in t for t in kept) == 1
+    assert sum("alone here" in t for t in kept) == 1 and len(kept) == 5
+
+
 def test_suffixes_sort_like_bytes():
     text = sentence(3, 400).encode() * 2
     starts = np.arange(0, len(text) - 30, 3)
