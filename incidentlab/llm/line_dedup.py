@@ -17,8 +17,27 @@ from incidentlab.llm.tables import saved
 MIN_WORDS = 5
 
 
+def _plain_lines(text: Column) -> Column:
+    """The lines of a text in lower case, with spaces for other white space."""
+    plain = F.lower(text)
+    for blank in "\t\r\f\v":
+        plain = F.replace(plain, F.lit(blank), F.lit(" "))
+    return F.split(plain, "\n")
+
+
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " "), "")
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _halves(words: Column) -> Column:
+    """Hashes of a line's first and last half, also those of a line one word shorter, which a partner may be.
+
+    One edit touches one half only, so lines one edit apart share the other.
+    """
+    n = F.size(words)
+    lengths = [F.floor((n - less) / 2).cast("int") for less in (0, 1)]
+    first = [F.xxhash64(F.lit(0), h, F.slice(words, F.lit(1), h)) for h in lengths]
+    return F.array_distinct(F.array(*first, *[F.xxhash64(F.lit(1), h, F.slice(words, n - h + 1, h)) for h in lengths]))
 
 
 def _rests(words: Column) -> Column:
@@ -74,6 +93,11 @@ def _variants(words: Column, low: Column, high: Column) -> Column:
     )
 
 
+def _sharing(keyed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs more than once."""
+    return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key", "left_semi")
+
+
 def _document() -> Column:
     """What tells documents apart: the id, and the text, since ids can be missing or repeat."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
@@ -89,32 +113,34 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     include most lines in scripts without spaces, go only if all their words are the same;
     blank lines never go.
     """
-    docs = docs.select(_document(), F.split("text", "\n").alias("lines"))
-    written = docs.select("doc", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
-    worded = written.select("doc", "line_no", _words(F.col("line")).alias("words"))
+    docs = docs.select(_document(), _plain_lines(F.col("text")).alias("lines"))
+    # The words are made before the lines become rows, so that they are made once.
+    worded = docs.select("doc", F.posexplode(F.transform("lines", _words)).alias("line_no", "words"))
     lines = saved(
-        worded.select(
+        worded.where(F.array_join("words", "").rlike(r"(?U)\S")).select(
             F.struct("doc", "line_no").alias("place"),
             F.unhex(F.md5(F.array_join("words", " "))).alias("digest"),
-            F.when(F.size("words") >= MIN_WORDS, _rests(F.col("words"))).alias("rests"),
+            F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves"),
         ),
         "line-digests",
     )
     # Equal lines first: one row stands for all of them from here on.
-    distinct = saved(lines.groupBy("digest").agg(F.min("place").alias("place"), F.min("rests").alias("rests")), "distinct-lines")
+    distinct = saved(lines.groupBy("digest").agg(F.min("place").alias("place"), F.min("halves").alias("halves")), "distinct-lines")
     copies = lines.alias("a").join(distinct.alias("b"), "digest").where("a.place > b.place").select(F.col("a.place").alias("place"))
 
-    rests = distinct.select("place", F.inline("rests"))
-    shared = rests.groupBy("rest").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = rests.join(shared, "rest").groupBy("place").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    by_doc = wanted.groupBy("place.doc").agg(F.collect_list(F.struct("place", "low", "high")).alias("wanted"))
-    texts = saved(
+    # Few lines share a half with another one; only these are fetched again and compared by quarters.
+    wanted = _sharing(distinct.select("place", F.explode("halves").alias("key"))).select("place").distinct()
+    by_doc = wanted.groupBy("place.doc").agg(F.collect_list("place").alias("places"))
+    candidates = saved(
         docs.join(by_doc, "doc")
-        .select("lines", F.inline("wanted"))
-        .select("place", _words(F.get("lines", F.col("place.line_no"))).alias("words"), "low", "high")
+        .select("lines", F.explode("places").alias("place"))
+        .select("place", F.explode(F.array(_words(F.get("lines", F.col("place.line_no"))))).alias("words"))
         .distinct(),
         "candidate-lines",
     )
+    rests = candidates.select("place", F.inline(_rests(F.col("words"))))
+    edited = _sharing(rests.withColumnRenamed("rest", "key")).groupBy("place").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    texts = saved(candidates.join(edited, "place"), "compared-lines")
 
     variants = saved(texts.select("place", F.inline(_variants(F.col("words"), F.col("low"), F.col("high")))), "line-variants")
     earliest = variants.groupBy("key").agg(
