@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from incidentlab.llm.tables import saved
@@ -121,39 +121,53 @@ def _by_parts(answers: DataFrame, messages: DataFrame) -> DataFrame:
 
     Compared are the first writer of every quoted line and paragraph and all writers of
     the rarest one.  The parent shares most of them with the quote, deeper levels
-    included, and wrote at least one itself; of equals it is the earliest.  Equal quotes
-    and equal messages are compared once.
+    included, and wrote at least one itself; of equals it is the earliest.  Only parts
+    that are both quoted and written tell anything, so quotes that agree in these are
+    compared once, and so are messages: one common line does not pair all who quote it
+    with all who wrote it.
     """
     answers = answers.select("message_id", F.xxhash64("quoted_units").alias("quote"), "quoted_units")
-    quotes = saved(answers.groupBy("quote").agg(F.first("quoted_units").alias("quoted_units")), "partial-quotes")
-    texts = messages.groupBy(F.xxhash64("own_units").alias("same")).agg(F.min("message_id").alias("original"), F.first("own_units").alias("own_units"))
-    texts = saved(texts.drop("same"), "distinct-messages")
-    written = texts.select("original", F.explode("own_units").alias("unit"))
-    writers = written.groupBy("unit").agg(F.count("*").alias("n"), F.min("original").alias("first"))
+    quoted = answers.groupBy("quote").agg(F.first("quoted_units").alias("units")).select("quote", F.explode("units").alias("unit"))
+    texts = messages.groupBy(F.xxhash64("own_units").alias("same")).agg(F.min("message_id").alias("original"), F.first("own_units").alias("units"))
+    written = texts.select("same", "original", F.explode("units").alias("unit")).join(quoted.select("unit").distinct(), "unit", "left_semi")
+    written = saved(written, "quoted-lines")
+    sources = _alike(written.groupBy("same", "original")).groupBy("form").agg(F.min("original").alias("original"), F.first("units").alias("units"))
+    sources = saved(sources, "quoted-messages")
+    quotes = saved(_alike(quoted.join(written.select("unit").distinct(), "unit", "left_semi").groupBy("quote")), "partial-quotes")
+    asked = saved(quotes.groupBy(F.col("form").alias("asked")).agg(F.first("units").alias("asked_units")), "distinct-quotes")
+
+    lines = sources.select("form", "original", F.explode("units").alias("unit"))
+    writers = lines.groupBy("unit").agg(F.count("*").alias("n"), F.min_by("form", F.struct("original", "form")).alias("first"))
     known = (
-        quotes.select("quote", F.explode("quoted_units").alias("unit"))
+        asked.select("asked", F.explode("asked_units").alias("unit"))
         .join(writers, "unit")
-        .groupBy("quote")
+        .groupBy("asked")
         .agg(F.min(F.struct("n", "unit"))["unit"].alias("unit"), F.collect_set(F.when(F.col("unit") % 2 != 0, F.col("first"))).alias("firsts"))
     )
     known = saved(known, "quoted-parts")
-    candidates = known.join(written, "unit").select("quote", "original").union(known.select("quote", F.explode("firsts"))).distinct()
+    candidates = known.join(lines, "unit").select("asked", "form").union(known.select("asked", F.explode("firsts"))).distinct()
     shared = (
-        candidates.join(quotes, "quote")
-        .join(texts, "original")
-        .select("quote", "original", F.array_intersect("own_units", "quoted_units").alias("units"))
+        candidates.join(asked, "asked")
+        .join(sources, "form")
+        .select("asked", "original", F.array_intersect("units", "asked_units").alias("units"))
         .where(F.exists("units", lambda unit: unit % 2 != 0))
-        .groupBy("quote", F.size("units").alias("n"))
+        .groupBy("asked", F.size("units").alias("n"))
         .agg(F.min("original").alias("original"))
     )
     return (
-        answers.join(shared, "quote")
+        answers.join(quotes.select("quote", F.col("form").alias("asked")), "quote")
+        .join(shared, "asked")
         .where("original < message_id")
         .groupBy("message_id")
         .agg(F.max_by("original", F.struct("n", -F.col("original"))).alias("parent_id"))
     )
 
 
+def _alike(parts: GroupedData) -> DataFrame:
+    """The sorted ``units`` of every group, and ``form``, which is the same for equal ones."""
+    return parts.agg(F.array_sort(F.collect_list("unit")).alias("units")).withColumn("form", F.xxhash64("units"))
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Follow all links to their ends, doubling the distance in every pass.
 

@@ -164,6 +164,18 @@ def test_partial_quotes_find_their_message(spark):
     assert {r.message_id: r.conversation_id for r in got}[8] == 2
 
 
+def test_a_common_line_links_to_its_first_writer(spark):
+    # The mails are made up for the test.
+    n = 300
+    mails = [(i, f"Note {i} is done.\nThanks.") for i in range(n)]
+    mails += [(n + i, f"Reply {i}.\n> Note {i} was done.\n> Thanks.") for i in range(n)]
+    mails += [(2 * n + i, f"Other {i}.\n> Note {i} is done.\n> shortened") for i in range(n)]
+    got = quoted_threads.link_quotes(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {
+        i: None if i < n else 0 if i < 2 * n else i - 2 * n for i in range(3 * n)
+    }
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, sentence(i, 5 + i * i % 60), None, "abcd"[i % 4] if i % 9 else None) for i in range(400)]
     mix = mixing.mix_sources(table(spark, rows + [(900, None, None, "a")])).collect()
