@@ -1,8 +1,8 @@
 """Export jobs and the profiling job end to end.
 
-Outputs go to fresh folders below the session's shared folder; each job
-returns what it wrote, read back, so callers see exactly what downstream
-jobs will read.
+Outputs go to the folder ``target``, or to a fresh one below the session's shared
+folder if none is named; each job returns what it wrote, read back, so callers see
+exactly what downstream jobs will read.
 """
 
 from __future__ import annotations
@@ -56,9 +56,9 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_incidents(incident_digest(spark, data_dir))
 
 
-def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_clean_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cleaned extract as a CSV folder with a header (never overwriting) and read it back."""
-    path = f"{fresh_dir(spark, 'write_clean_csv')}/clean"
+    path = target or f"{fresh_dir(spark, 'write_clean_csv')}/clean"
     csv_io.write_csv(_clean(spark, data_dir), path)
     return csv_io.read_csv(spark, path, CLEAN_SCHEMA)
 
@@ -74,9 +74,9 @@ SELECT incident_id, year, {_text_as_written('date')} AS date, {_text_as_written(
 FROM clean"""
 
 
-def write_correlation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the correlation matrix of the three counts as one labelled CSV and read it back."""
-    path = f"{fresh_dir(spark, 'write_correlation_csv')}/correlation_matrix"
+def write_correlation_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the correlation matrix of the three counts as one labelled CSV, replacing an earlier one, and read it back."""
+    path = target or f"{fresh_dir(spark, 'write_correlation_csv')}/correlation_matrix"
     matrix = distributions.correlation_matrix(_clean(spark, data_dir), distributions.MEASURES)
     csv_io.write_matrix_csv(matrix, path, distributions.MEASURES)
     return csv_io.read_csv(spark, path, MATRIX_SCHEMA)
@@ -91,14 +91,14 @@ FROM ({CORRELATION_MATRIX_SQL}) m
 GROUP BY col_x ORDER BY array_position(['casualties', 'nkill', 'nwound'], col_x)"""
 
 
-def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_clean_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cleaned extract as Parquet partitioned by year and read it back.
 
     A ``rebalance`` by year lets adaptive execution split a large year over
     several tasks and merge small ones, so files stay evenly sized.  The
     write replaces earlier output at the same path.
     """
-    path = f"{fresh_dir(spark, 'export_clean_by_year')}/clean_by_year"
+    path = target or f"{fresh_dir(spark, 'export_clean_by_year')}/clean_by_year"
     clean = _clean(spark, data_dir)
     clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*clean.columns)

@@ -18,27 +18,48 @@ from incidentlab.operators.features import CATEGORY_COLUMNS, FEATURES
 from incidentlab.plans import training
 from incidentlab.plans.sql_text import decimal_sql, int_sql, trim_sql
 from incidentlab.sources import feed as feed_source
+from incidentlab.sources.batches import BatchStore
 from incidentlab.sources.tables import country_lookup, incident_feed, incident_records, incident_revisions
 from incidentlab.sources.workspace import fresh_dir
 
 # --------------------------------------------------------------------------- ingest
 
 
-def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the feed, keep each valid line once, set invalid lines aside.
+INGESTED = {
+    "incidents": "feed_id long, received_at timestamp, eventid long, event_date date, country_txt string, region_txt string, "
+    "city string, attacktype1_txt string, weaptype1_txt string, nkill long, nwound long, success int, summary string, line string",
+    "quarantine": "feed_id long, received_at timestamp, raw_line string, reason string",
+}
+
 
-    Lines are parsed once and kept while both outputs are written: invalid
-    lines go to a quarantine table with their reason, valid rows are appended
-    to an incident table.  Returns the valid rows as written.
+def ingest_feed_lines(lines: DataFrame, target: str) -> DataFrame:
+    """Add the feed lines that ``target`` does not hold yet; returns all valid rows in it.
+
+    Valid lines are appended to the incident table, once each however often and in
+    however many runs they arrive; what was ingested first stays.  Invalid lines are appended to
+    the quarantine table with their reason, once per ``feed_id``.
     """
-    out = fresh_dir(spark, "ingest_csv_feed")
-    parsed = feed_source.parse_feed_lines(incident_feed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = lines.sparkSession
+    store = BatchStore(spark, target, INGESTED)
+    parsed = feed_source.parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        feed_source.invalid_lines(parsed).write.mode("append").parquet(f"{out}/quarantine")
-        feed_source.first_delivery(feed_source.valid_lines(parsed)).write.mode("append").parquet(f"{out}/incidents")
+        valid = feed_source.valid_lines(parsed).withColumn("line", F.sha2("raw_line", 256))
+        known = store.read("incidents").select("line")
+        firsts = feed_source.first_delivery(valid, "line").join(known, "line", "left_anti")
+        invalid = feed_source.invalid_lines(parsed).join(store.read("quarantine").select("feed_id"), "feed_id", "left_anti")
+        run = lines.agg(F.concat_ws(" to ", F.min("feed_id"), F.max("feed_id")).alias("entry"))
+        store.append({"incidents": firsts.select(*feed_source.PARSED_COLUMNS, "line"), "quarantine": invalid}, run)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out}/incidents")
+    return store.read("incidents").drop("line")
+
+
+def ingest_csv_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Parse the feed, keep each valid line once, set invalid lines aside.
+
+    Both go to ``target``, or to a fresh folder if none is named.
+    """
+    return ingest_feed_lines(incident_feed(spark, data_dir), target or fresh_dir(spark, "ingest_csv_feed"))
 
 
 _FIELD = feed_source.FIELD_PATTERN.replace("'", "''")
@@ -92,12 +113,12 @@ INGEST_CSV_FEED_SQL = FEED_PARSED_CTE + "\nSELECT * FROM ingested"
 # --------------------------------------------------------------------------- upsert
 
 
-def upsert_feed_into_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_feed_into_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge valid feed lines into the records: new incidents inserted, known ones updated.
 
     Per incident the feed line received last (then largest feed_id) wins and
-    replaces the carried fields, NULLs included.  The merged table is written
-    as a new snapshot and read back.
+    replaces the carried fields, NULLs included.  The merged table replaces an
+    earlier one at ``target`` (a fresh folder if none is named) and is read back.
     """
     base = quality.one_per_key(
         incident_records(spark, data_dir),
@@ -135,9 +156,9 @@ def upsert_feed_into_records(spark: SparkSession, data_dir: str) -> DataFrame:
         pick("summary", F.col("w.summary")).alias("summary"),
         F.col("w.feed_id").alias("updated_by_feed_id"),
     )
-    out = fresh_dir(spark, "upsert_feed_into_records")
-    merged.write.parquet(f"{out}/records")
-    return spark.read.parquet(f"{out}/records")
+    out = target or f"{fresh_dir(spark, 'upsert_feed_into_records')}/records"
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 UPSERT_FEED_INTO_RECORDS_SQL = FEED_PARSED_CTE + """,
@@ -195,10 +216,11 @@ def latest_revision_state(revisions: DataFrame) -> DataFrame:
     )
 
 
-def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Current counts, outcome and retraction of every incident after its corrections.
 
-    The merged state is written as a table keyed by eventid and read back.
+    The merged state, keyed by eventid, replaces an earlier one at ``target`` (a fresh
+    folder if none is named) and is read back.
     """
     base = quality.one_per_key(incident_records(spark, data_dir), "eventid", ["nkill", "nwound", "success"]).select(
         "eventid",
@@ -216,9 +238,9 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("revision_count", F.lit(0)).cast("long").alias("revision_count"),
         "last_revised_at",
     )
-    out = fresh_dir(spark, "merge_revisions")
-    merged.write.parquet(f"{out}/state")
-    return spark.read.parquet(f"{out}/state")
+    out = target or f"{fresh_dir(spark, 'merge_revisions')}/state"
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 REVISION_STATE_CTE = """

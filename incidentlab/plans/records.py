@@ -47,18 +47,19 @@ FROM records r LEFT JOIN country_lookup l ON r.country = l.country_code
 WHERE l.country_code IS NULL OR r.country_txt IS NULL OR r.country_txt <> l.country_txt"""
 
 
-def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Incidents breaking at least one rule, with every reason.
 
-    Flagged and clean incidents are written apart (Parquet, below the
-    session's shared folder) and the flagged table is read back.
+    Flagged and clean incidents are written apart, as ``flagged`` and ``clean`` below
+    ``target`` (a fresh folder if none is named), replacing those of an earlier run.  The
+    flagged table is read back.
     """
     records = incident_records(spark, data_dir)
-    out = fresh_dir(spark, "quarantine_invalid_records")
+    out = target or fresh_dir(spark, "quarantine_invalid_records")
     tagged = quality.one_per_key(records).transform(quality.with_reasons)
     flagged = F.size("reasons") > 0
-    tagged.filter(flagged).select("eventid", "reasons").write.parquet(f"{out}/flagged")
-    tagged.filter(~flagged).drop("reasons").write.parquet(f"{out}/clean")
+    tagged.filter(flagged).select("eventid", "reasons").write.mode("overwrite").parquet(f"{out}/flagged")
+    tagged.filter(~flagged).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/flagged")
 
 

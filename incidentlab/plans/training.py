@@ -166,11 +166,11 @@ SELECT eventid, CASE WHEN {_hash_sql('42:')} / 4294967296.0 < 0.7 THEN 'train' E
 FROM incident_records"""
 
 
-def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Model-ready features as named doubles with the split, written partitioned by split.
 
-    The category dictionaries are saved beside the table.  Returns the table
-    read back.
+    The category dictionaries are saved beside the table, both below ``target`` (a fresh
+    folder if none is named), replacing those of an earlier run.  Returns the table read back.
     """
     records = incident_records(spark, data_dir)
     cleaned = features.clean_for_model(records)
@@ -181,9 +181,9 @@ def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(features.with_label)
         .select("eventid", *FEATURES, "label", "split")
     )
-    out = fresh_dir(spark, "feature_table_export")
-    table.write.partitionBy("split").parquet(f"{out}/features")
-    features.dictionary_table(spark, model).write.parquet(f"{out}/dictionaries")
+    out = target or fresh_dir(spark, "feature_table_export")
+    table.write.mode("overwrite").partitionBy("split").parquet(f"{out}/features")
+    features.dictionary_table(spark, model).write.mode("overwrite").parquet(f"{out}/dictionaries")
     return spark.read.parquet(f"{out}/features").select("eventid", *FEATURES, "label", "split")
 
 

@@ -124,9 +124,11 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, "raw_line")
 
 
-def first_delivery(valid: DataFrame) -> DataFrame:
+def first_delivery(valid: DataFrame, *more: str) -> DataFrame:
     """Drop repeats: of lines with equal raw text keep the one with the smallest feed_id.
 
+    ``more`` columns that depend on the raw text alone are kept, too.
+
     The parsed fields are functions of the raw text, so grouping by the text
     and its fields groups by the text alone.  Only ``feed_id`` and
     ``received_at`` differ between copies; both aggregate into fixed-width
@@ -135,9 +137,9 @@ def first_delivery(valid: DataFrame) -> DataFrame:
     """
     fields = [c for c in PARSED_COLUMNS if c not in ("feed_id", "received_at")]
     return (
-        valid.groupBy("raw_line", *fields)
+        valid.groupBy("raw_line", *fields, *more)
         .agg(F.min("feed_id").alias("feed_id"), F.min_by("received_at", "feed_id").alias("received_at"))
-        .select(*PARSED_COLUMNS)
+        .select(*PARSED_COLUMNS, *more)
     )
 
 
