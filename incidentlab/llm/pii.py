@@ -77,6 +77,24 @@ def find_entities(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def entity_groups(kind: str, text: str) -> list[str]:
+    """An entity and the ever wider groups it belongs to, ending with its kind.
+
+    These are the mail domain and those above it, the networks of an address, the issuer of a card,
+    and the area and country of a phone number by its first digits.
+    """
+    if kind == "email":
+        labels = text.lower().partition("@")[2].split(".")
+        names = [text.lower(), *("@" + ".".join(labels[i:]) for i in range(len(labels) - 1))]
+    elif kind == "ip":
+        parts = [str(int(x)) for x in text.split(".")]
+        names = [".".join(parts[:n]) for n in (4, 3, 2, 1)]
+    else:
+        digits = "".join(_DIGIT.findall(text))
+        names = [digits, *(digits[:n] + "..." for n in ((6,) if kind == "card" else (7, 4, 2)))]
+    return [*(f"{kind}:{name}" for name in names), kind]
+
+
 def word_spans(text: str) -> Iterator[tuple[int, int]]:
     """Where the words of a text are, of any length."""
     for m in _WORD.finditer(text):
@@ -101,7 +119,7 @@ def words_beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
 
 _SPAN = "struct<kind: string, start: int, end: int>"
 _SCAN_SCHEMA = (
-    f"doc_id long, spans array<{_SPAN}>, entities array<string>, words array<struct<term: string, start: int, end: int>>, "
+    f"doc_id long, spans array<{_SPAN}>, entities array<array<string>>, words array<struct<term: string, start: int, end: int>>, "
     "term string, n long, docs long"
 )
 
@@ -111,7 +129,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
         ("doc_id", pa.int64()),
         ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-        ("entities", pa.list_(pa.string())),
+        ("entities", pa.list_(pa.list_(pa.string()))),
         ("words", pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
         ("term", pa.string()),
         ("n", pa.int64()),
@@ -133,7 +151,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append({
                 "doc_id": doc_id,
                 "spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans],
-                "entities": sorted({f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}),
+                "entities": sorted({groups[0]: groups for groups in (entity_groups(kind, text[a:b]) for kind, a, b in spans)}.values()),
                 "words": beside,
                 "docs": 1,
             })
@@ -157,8 +175,10 @@ def find_private_spans(
     found by form, every word of a text with an entity is marked ``generalise`` or
     ``remove`` when it discloses that entity to at least ``generalise_at`` or ``remove_at``
     and both occur together in ``min_documents`` documents or more: any rare word of a
-    single text would seem to disclose what stands there.  Null texts are empty and have
-    no spans; rows that repeat a ``doc_id`` are scanned separately.
+    single text would seem to disclose what stands there.  For the same reason an entity in
+    fewer documents is judged by the narrowest of its groups that has as many, such as its mail
+    domain, see :func:`entity_groups`.  Null texts are empty and have no spans; rows that repeat
+    a ``doc_id`` are scanned separately.
     """
     scanned = saved(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_scan, _SCAN_SCHEMA),
@@ -167,10 +187,14 @@ def find_private_spans(
     by_doc = scanned.where("docs IS NOT NULL").select(F.struct("doc_id", F.xxhash64("spans", "words")).alias("row"), "doc_id", "spans", "entities", "words")
     total = by_doc.count()
     named = by_doc.where(F.size("entities") > 0).select("row", "entities", "words").dropDuplicates(["row"])
-    holders = named.select("row", F.explode("entities").alias("entity"))
-    # An entity in fewer documents cannot share enough of them with any word.
-    entities = holders.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_documents)
-    beside = holders.join(entities.select("entity"), "entity").join(named.select("row", "words"), "row")
+    steps = named.select("row", F.explode("entities").alias("groups")).select(
+        "row", F.col("groups")[0].alias("found"), F.posexplode("groups").alias("width", "entity")
+    )
+    entities = steps.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    entities = saved(entities.where(F.col("n_entity") >= min_documents), "personal-entities")
+    holders = steps.join(entities, "entity").groupBy("row", "found").agg(F.min_by("entity", "width").alias("entity"))
+    holders = saved(holders.select("row", "entity").distinct(), "entity-documents")
+    beside = holders.join(named.select("row", "words"), "row")
     terms = scanned.where("term IS NOT NULL").groupBy("term").agg(F.sum("n").alias("n_term"))
     pairs = (
         beside.select("entity", F.explode(F.array_distinct("words.term")).alias("term"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -96,6 +97,37 @@ def test_short_and_distant_words_disclose_too(spark):
         assert {text[a:b] for kind, a, b in found[i] if kind == pii.REMOVE} == {"Lee", "在王", "王伟"}
 
 
+def test_disclosure_of_every_pair(spark):
+    # Names and addresses are made up for the test; most addresses occur once.
+    pick = random.Random(5)
+    names = [f"name{chr(97 + i)}" for i in range(12)]
+    docs = []
+    for i in range(240):
+        words = [pick.choice(names[: 1 + i % 12]) if pick.random() < 0.1 else w for w in sentence(i, 12).split()]
+        found = [f"u{i}@m{i % 4}.example.net", f"10.0.{i % 5}.{i % 250}", "jo@mail.example", f"+44 20 7946 {1000 + i}"][i % 4] if i % 3 == 0 else ""
+        docs.append((i, f"{' '.join(words)} {'only' + chr(97 + i % 4) if found or i % 21 == 1 and i % 4 else ''} {found}"))
+    groups, terms = {}, {}
+    for i, text in docs:
+        terms[i] = {w for w in text.split() if w.isalpha() or w[:4] == "name"}
+        groups[i] = [pii.entity_groups(kind, text[a:b]) for kind, a, b in pii.find_entities(text)]
+    holding = {g: {i for i in groups if any(g in x for x in groups[i])} for x in groups.values() for y in x for g in y}
+    expected = {}
+    for i in groups:
+        for ladder in groups[i]:
+            entity = holding[next(g for g in ladder if len(holding[g]) >= 3)]
+            for term in terms[i]:
+                having = {j for j in terms if term in terms[j]}
+                both = len(having & entity)
+                if both >= 3:
+                    told = 1 - math.log(len(having) / both) / math.log(len(docs) / len(entity))
+                    if told >= 0.8:
+                        expected[i, term] = pii.REMOVE if told >= 0.95 else pii.GENERALISE
+    text_of = dict(docs)
+    rows = pii.find_private_spans(table(spark, docs)).collect()
+    got = {(r.doc_id, text_of[r.doc_id][a:b]): kind for r in rows for kind, a, b in r.spans if kind not in pii.KINDS}
+    assert got == expected and len(set(expected.values())) == 2
+
+
 @pytest.fixture(scope="module")
 def model_file() -> str:
     if "TOKENIZER_DIR" not in os.environ:
