@@ -180,24 +180,24 @@ def find_private_spans(
     domain, see :func:`entity_groups`.  Null texts are empty and have no spans; rows that repeat
     a ``doc_id`` are scanned separately.
     """
-    scanned = saved(
-        docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_scan, _SCAN_SCHEMA),
-        "private-spans",
-    )
-    by_doc = scanned.where("docs IS NOT NULL").select(F.struct("doc_id", F.xxhash64("spans", "words")).alias("row"), "doc_id", "spans", "entities", "words")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    scanned = saved(texts.mapInArrow(_scan, _SCAN_SCHEMA).withColumn("row", F.monotonically_increasing_id()), "private-spans")
+    by_doc = scanned.where("docs IS NOT NULL").select("row", "doc_id", "spans", "entities", "words")
     total = by_doc.count()
-    named = by_doc.where(F.size("entities") > 0).select("row", "entities", "words").dropDuplicates(["row"])
+    named = by_doc.where(F.size("entities") > 0).select("row", "entities", "words")
+    # Entities and words are counted by their 64-bit hashes, which take a third of the room.
     steps = named.select("row", F.explode("entities").alias("groups")).select(
-        "row", F.col("groups")[0].alias("found"), F.posexplode("groups").alias("width", "entity")
+        "row", F.col("groups")[0].alias("found"), F.posexplode("groups").alias("width", "name")
     )
+    steps = steps.select("row", "found", "width", F.xxhash64("name").alias("entity"))
     entities = steps.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     entities = saved(entities.where(F.col("n_entity") >= min_documents), "personal-entities")
     holders = steps.join(entities, "entity").groupBy("row", "found").agg(F.min_by("entity", "width").alias("entity"))
     holders = saved(holders.select("row", "entity").distinct(), "entity-documents")
     beside = holders.join(named.select("row", "words"), "row")
-    terms = scanned.where("term IS NOT NULL").groupBy("term").agg(F.sum("n").alias("n_term"))
+    terms = scanned.where("term IS NOT NULL").groupBy(F.xxhash64("term").alias("term")).agg(F.sum("n").alias("n_term"))
     pairs = (
-        beside.select("entity", F.explode(F.array_distinct("words.term")).alias("term"))
+        beside.select("entity", F.explode(F.array_distinct(F.transform("words.term", lambda t: F.xxhash64(t)))).alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"))
         .where(F.col("n_both") >= min_documents)
@@ -211,9 +211,12 @@ def find_private_spans(
         .select("entity", "term", F.when(disclosure >= remove_at, REMOVE).when(disclosure >= generalise_at, GENERALISE).alias("kind"))
         .where("kind IS NOT NULL")
     )
+    # Written out, so that Spark knows its size: mostly small enough to leave the words where they are.
+    telling = saved(telling, "telling-words")
     # Of several entities beside one word the strongest mark counts.
     marked = (
         beside.select("row", "entity", F.inline("words"))
+        .withColumn("term", F.xxhash64("term"))
         .join(telling, ["entity", "term"])
         .groupBy("row", "start", "end")
         .agg(F.max("kind").alias("kind"))
