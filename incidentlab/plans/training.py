@@ -16,7 +16,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.operators import cleaning, features, models, quality
+from incidentlab.operators import cleaning, features, models, quality, yearly
+from incidentlab.operators.evaluation import accuracy, auc_value
 from incidentlab.operators.features import ALL_FEATURES, CATEGORY_COLUMNS, FEATURES, INDEXED_COLUMNS
 from incidentlab.plans.sql_text import decimal_sql, int_sql
 from incidentlab.sources import csv as csv_io
@@ -352,29 +353,30 @@ def backtest_by_year(records: DataFrame, parallelism: int = 8) -> DataFrame:
     For every year but the first a logistic regression is fit on all earlier years, with
     category dictionaries learnt from them alone, and tested on that year.  Returns one row
     per year: ``iyear, train_rows, test_rows, accuracy, auc``; ``auc`` is NULL if the year
-    has one outcome only.  The fits are independent Spark jobs, ``parallelism`` at a time.
+    has one outcome only.  All years are fit in common passes over the rows, see
+    :mod:`incidentlab.operators.yearly`; ``parallelism`` years are measured at a time.
     """
     spark = records.sparkSession
     path = fresh_dir(spark, "backtest")
     cleaned = features.clean_for_model(records.select("eventid", *CATEGORY_COLUMNS, *cleaning.ML_NUMERIC))
-    features.with_label(cleaned).write.parquet(path)
-    rows = spark.read.parquet(path)
+    features.with_label(cleaned).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
     sizes = {int(r["iyear"]): r["count"] for r in rows.groupBy("iyear").count().collect()}
+    years = sorted(sizes)
+    schema = "iyear int, train_rows long, test_rows long, accuracy double, auc double"
+    if len(years) < 2:
+        return spark.createDataFrame([], schema)
+    yearly.score_each_year(rows, years, 0.01).write.partitionBy("iyear").parquet(f"{path}/scored")
+    scored = spark.read.schema("label double, probability double, prediction double, iyear int").parquet(f"{path}/scored")
 
     def test_year(year: int) -> tuple[int, int, int, float, float | None]:
-        earlier = rows.where(F.col("iyear") < year)
-        index = features.fit_category_index(earlier)
-        train, test = (
-            features.index_categories(part, index).transform(features.assemble_features)
-            for part in (earlier, rows.where(F.col("iyear") == year))
-        )
-        model = models.fit_logistic(train, 0.01, 0.0)
-        result = models.compare_models({models.LOGISTIC_NAME: model}, test.select("features", "label")).first()
-        return year, sum(n for y, n in sizes.items() if y < year), sizes[year], result["accuracy"], result["auc"]
+        own = scored.where(F.col("iyear") == year)
+        earlier = sum(n for y, n in sizes.items() if y < year)
+        return year, earlier, sizes[year], accuracy(own).first()["accuracy"], auc_value(own, score_col="probability")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        found = list(pool.map(test_year, sorted(sizes)[1:]))
-    return spark.createDataFrame(found, "iyear int, train_rows long, test_rows long, accuracy double, auc double")
+        found = list(pool.map(test_year, years[1:]))
+    return spark.createDataFrame(found, schema)
 
 
 def backtest_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from incidentlab.operators import features, models, newton, yearly
 from incidentlab.plans.training import backtest_by_year
 
 _SCHEMA = (
@@ -31,3 +36,25 @@ def test_each_year_is_tested_on_all_earlier_years(spark):
 
 def test_a_single_year_has_nothing_to_learn_from(spark):
     assert backtest_by_year(spark.createDataFrame([_row(1, 2000, "1", "1")], _SCHEMA)).count() == 0
+
+
+def test_common_passes_give_each_year_its_own_model(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    killed, luck = rng.integers(0, 9, 1200), rng.random(1200)
+    rows = [_row(i, 2000 + i % 6 + i // 900, str(k), str(int(k / 9 + u > 0.9))) for i, (k, u) in enumerate(zip(killed.tolist(), luck.tolist(), strict=True))]
+    # A city that is new in a year has no number of its own in that year's dictionary.
+    rows = [(*r[:6], f"new in {r[1]}" if r[0] % 7 == 0 else r[6], *r[7:]) for r in rows]
+    cleaned = features.with_label(features.clean_for_model(spark.createDataFrame(rows, _SCHEMA).repartition(3))).cache()
+    passes, summed = [], newton._summed
+    monkeypatch.setattr(newton, "_summed", lambda *args: passes.append(args) or summed(*args))
+    scored = yearly.score_each_year(cleaned, list(range(2000, 2007)), 0.01).cache()
+    for year in (2001, 2004, 2006):
+        earlier = cleaned.where(F.col("iyear") < year)
+        index = features.fit_category_index(earlier)
+        train, test = (features.assemble_features(features.index_categories(part, index)) for part in (earlier, cleaned.where(F.col("iyear") == year)))
+        alone = models.predict(models.fit_logistic(train, 0.01, 0.0), test, keep=())
+        expected = sorted(r.probability for r in alone.collect())
+        assert sorted(r.probability for r in scored.where(F.col("iyear") == year).collect()) == pytest.approx(expected, abs=2e-3)
+    assert scored.count() == cleaned.where("iyear > 2000").count()
+    # Six models share their passes.
+    assert len(passes) < 15
