@@ -188,6 +188,29 @@ def test_common_anchors_are_settled_window_by_window(spark, monkeypatch):
     check_passages(spark)
 
 
+def test_single_windows_of_common_anchors(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SORTED_SEGMENTS", 1)
+    check_passages(spark)
+
+
+def test_common_passages_are_not_taken_apart(spark, monkeypatch):
+    sizes, saved = {}, substring_dedup.saved
+
+    def counted(df, name):
+        result = saved(df, name)
+        sizes[name] = max(sizes.get(name, 0), result.count())
+        return result
+
+    monkeypatch.setattr(substring_dedup, "SORTED_SEGMENTS", 2)
+    monkeypatch.setattr(substring_dedup, "saved", counted)
+    passage = sentence(900, 150)
+    rows = [(i, sentence(i, 80) + passage + sentence(50 + i, 80)) for i in range(30)]
+    assert {r.n_removed >= len(passage) for r in substring_dedup.remove_repeats(table(spark, rows)).collect()} == {True}
+    # A segment makes at most 8 parts, and only the part in which the passage ends is cut again.
+    assert set(sizes) == {"text-segments", "shared-segments", "segment-parts"}
+    assert sizes["segment-parts"] <= 8 * sizes["shared-segments"]
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     for operator in (exact_dedup.dedupe_exact, simhash.near_duplicates, line_dedup.dedupe_lines, substring_dedup.remove_repeats):
