@@ -146,6 +146,24 @@ def test_segmentations_decode_to_their_text(spark, model_file):
     assert sorted(map(tuple, encoded.select("doc_id", "sample", "pieces").collect())) == sorted((r.doc_id, r.sample, r.pieces) for r in decoded)
 
 
+def test_parts_follow_the_pattern(model_file):
+    texts = [" a1b  c\n\n d, e² ", "", "  \n", "Ⅷ漢字, ½x\t\ry  ", " " + sentence(1, 30)]
+    points, begins, n_parts = tokenization.vocabulary(model_file).split(texts)
+    expected = [tokenization._FINE_PARTS.findall(t) for t in texts]
+    borders = [*begins.tolist(), len(points)]
+    assert ["".join(texts)[a:b] for a, b in zip(borders[:-1], borders[1:], strict=True)] == sum(expected, [])
+    assert n_parts.tolist() == [len(x) for x in expected]
+
+
+def test_only_beginnings_of_pieces_are_looked_up(model_file, monkeypatch):
+    vocab, looked_up, place = tokenization.vocabulary(model_file), [], tokenization._filter_place
+    monkeypatch.setattr(tokenization, "_filter_place", lambda keys: looked_up.append(len(keys)) or place(keys))
+    # Made-up words that hardly hold a longer piece.
+    text = " ".join("".join("qxzjvkw"[(i * i + i * j + j) % 7] for j in range(40)) for i in range(50))
+    tokenization.sample_segmentations([text], np.arange(1), 2, vocab)
+    assert 0 < sum(looked_up) < 5 * len(text)
+
+
 def test_samples_follow_the_lattice_distribution(model_file):
     vocab, n = tokenization.vocabulary(model_file), 8_000
     drawn = tokenization.sample_segmentations(["other"] * n, np.arange(n), 3, vocab)
