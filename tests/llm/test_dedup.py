@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -157,6 +158,26 @@ def test_suffixes_sort_like_bytes():
         assert own == sorted(text[s : s + 30] for s in starts[group == g])
 
 
+def test_shared_windows_match_brute_force_from_one_suffix_a_side(monkeypatch):
+    sort, n_sorted, length = substring_dedup.sort_suffixes, [], substring_dedup.LENGTH
+    monkeypatch.setattr(substring_dedup, "sort_suffixes", lambda text, starts, *rest: n_sorted.append(len(starts)) or sort(text, starts, *rest))
+    pick, segments, offsets, groups = random.Random(5), [], [], []
+    sides = [pick.randbytes(400) for _ in range(3)]
+    for i in range(60):
+        before, after = pick.randint(100, 368), pick.randint(100, 368)
+        left = pick.randbytes(400 - before) + pick.choice(sides)[400 - before :]
+        right = pick.choice(sides)[:after] + pick.randbytes(400 - after)
+        offsets.append(pick.randint(200, 368))
+        segments.append(left[400 - offsets[-1] :] + b"anchor".ljust(32) + right[: 368 - pick.randint(0, 100)])
+        groups.append(i // 12)
+    windows = [(g, o - w, s[w : w + length]) for s, o, g in zip(segments, offsets, groups, strict=True) for w in range(len(s) - length + 1)]
+    count = Counter(windows)
+    expected = Counter((g, d) for g, d, window in windows if count[g, d, window] > 1)
+    rows = zip(*substring_dedup.shared_windows(segments, np.array(offsets), np.array(groups)), strict=True)
+    assert Counter((groups[i], offsets[i] - w) for i, first, last in rows for w in range(first, last + 1)) == expected
+    assert sum(expected.values()) > 100 and n_sorted == [60, 60]
+
+
 def covered(texts: list[bytes], length: int) -> list[list[bool]]:
     count = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     marks = [[False] * len(t) for t in texts]
