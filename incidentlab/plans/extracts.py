load_extracts_job: parse each record once, look for unfit records only if there are some

Symptom: Loading CSV extracts read all files again to collect records that do not fit, even when there were none, and parsed each record several times.
Evidence: The plan repeated from_csv in every filter condition; a second full scan with parsing wrote no rows. 700,000 rows out: 4,235,290 rows read, 1158 task seconds and 1122 CPU seconds a GB.
Fix: Unfit records are counted while the incidents are written, and the second scan runs only if the count is not zero. Filters stay behind the count, so from_csv runs once per record.
Effect: at 1 GB of input CPU 1134 -> 952 s, shuffle 3.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 7.60 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5929 -> 4099 s, shuffle 23.89 -> 23.89 GB, spill 0.00 -> 0.00 GB, read 63.55 -> 45.58 GB, longest task 84 -> 69 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab.functions.parsing import parse_decimal, parse_int, trimmed
@@ -37,6 +38,18 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("path", F.col("_metadata.file_path").alias("uri"), entry.alias("entry"))
 
 
+def any_counted(counts: Observation, name: str) -> bool:
+    """False if the count ``name`` is zero.
+
+    Spark loses the counts of a step that it leaves out of its final plan because no row came
+    of it.  Then nothing is known, and the answer is True.
+    """
+    try:
+        return counts.get[name] > 0
+    except Py4JJavaError:
+        return True
+
+
 def load_extracts(spark: SparkSession, extracts: str, target: str) -> DataFrame:
     """Add the incidents of all CSV files below ``extracts`` that ``target`` does not hold yet.
 
@@ -56,15 +69,18 @@ def load_extracts(spark: SparkSession, extracts: str, target: str) -> DataFrame:
     options = {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_unfit"}
     schema = ", ".join(f"{name} string" for name in (*COLUMNS, "_unfit"))
     parsed = records.select("file", "record", F.from_csv(F.rtrim("record", F.lit("\r")), schema, options).alias("fields"))
-    parsed = parsed.select("file", "record", "fields.*")
     fits = F.col("_unfit").isNull() & _typed("eventid", "long").isNotNull()
+    # Counted while the incidents are written: the files are read again only if there are unfit records to fetch.
+    # Filters stay behind the count, so each record is parsed once and not again for every condition.
+    counts = Observation()
+    parsed = parsed.select("file", "record", "fields.*").observe(counts, F.count_if(~fits).alias("unfit"))
     incidents = parsed.where(fits).select(*[_typed(name, kind).alias(name) for name, kind in COLUMNS.items()])
     names = spark.createDataFrame([(r.uri, r.path) for r in new], "uri string, path string")
     unfit = parsed.where(~fits).join(names, F.col("file") == F.xxhash64("uri")).select(F.col("path").alias("file"), "record")
     store.append(
         {
             "incidents": incidents.dropDuplicates(["eventid"]).join(store.read("incidents").select("eventid"), "eventid", "left_anti"),
-            "unfit_lines": unfit,
+            "unfit_lines": lambda: unfit if any_counted(counts, "unfit") else unfit.limit(0),
         },
         spark.createDataFrame([(r.entry,) for r in new], "entry string"),
     )

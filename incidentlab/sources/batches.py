@@ -9,7 +9,7 @@ written before is ever changed.  One batch may be appended at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,16 @@ class BatchStore:
             return self._spark.createDataFrame([], self._schemas[table])
         return self._spark.read.schema(self._schemas[table]).parquet(*[f"{self._folder}/{table}/{b}" for b in batches])
 
-    def append(self, tables: Mapping[str, DataFrame], entries: DataFrame) -> None:
-        """Add rows to every table; ``entries`` has one text column, what the log shall say of them."""
+    def append(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], entries: DataFrame) -> None:
+        """Add rows to every table; ``entries`` has one text column, what the log shall say of them.
+
+        Tables are written in the order of ``schemas``.  Rows that depend on how an earlier one was
+        written can be given as a function, called when their turn comes.
+        """
         batch = uuid.uuid4().hex
         for name in self._schemas:
-            tables[name].write.parquet(f"{self._folder}/{name}/{batch}")
+            rows = tables[name]
+            (rows() if callable(rows) else rows).write.parquet(f"{self._folder}/{name}/{batch}")
         # A single file appears whole or not at all.
         log = entries.toDF("entry").select(F.lit(batch).alias("batch"), "entry").coalesce(1)
         log.write.parquet(f"{self._folder}/log/{batch}")

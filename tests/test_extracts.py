@@ -6,7 +6,11 @@ import csv
 import os
 import tempfile
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from incidentlab.plans import extracts
+from incidentlab.sources.batches import BatchStore
 
 
 def _row(eventid, **values) -> list[str]:
@@ -59,3 +63,44 @@ def test_a_stopped_load_leaves_no_rows(spark):
     _deliver(folder, "a.csv", FIRST)
     spark.createDataFrame([], extracts.SCHEMAS["incidents"]).write.parquet(f"{target}/incidents/stopped")
     assert extracts.load_extracts(spark, folder, target).count() == 2
+
+
+def test_records_are_parsed_once_and_read_again_only_for_unfit_ones(spark, monkeypatch):
+    folder, target = (tempfile.mkdtemp(prefix="extracts-") for _ in range(2))
+    plans, append = {}, BatchStore.append
+
+    def watched(store, tables, entries):
+        append(store, tables, entries)
+        for name, rows in tables.items():
+            plans[name] = (rows() if callable(rows) else rows)._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(BatchStore, "append", watched)
+    _deliver(folder, "a.csv", [_row(1), _row(1), _row(2)])
+    assert extracts.load_extracts(spark, folder, target).count() == 2
+    assert plans["incidents"].count("from_csv(") == 1
+    assert "from_csv(" not in plans["unfit_lines"]
+    assert extracts.unfit_lines(spark, target).count() == 0
+
+    # Made-up deliveries: without any record that fits, without any record, and with the same unfit record twice.
+    _deliver(folder, "b.csv", [["3", "too", "short"]])
+    assert extracts.load_extracts(spark, folder, target).count() == 2
+    _deliver(folder, "c.csv", [])
+    assert extracts.load_extracts(spark, folder, target).count() == 2
+    _deliver(folder, "d.csv", [["4", "short"], ["4", "short"], _row("")])
+    assert extracts.load_extracts(spark, folder, target).count() == 2
+    unfit = [(os.path.basename(r.file), r.record.rstrip(",")) for r in extracts.unfit_lines(spark, target).collect()]
+    assert sorted(unfit) == [("b.csv", "3,too,short"), ("d.csv", ""), ("d.csv", "4,short"), ("d.csv", "4,short")]
+
+
+def test_lost_counts_are_not_taken_for_zero(spark):
+    def counted(limit: int) -> Observation:
+        counts = Observation()
+        rows = spark.range(10).observe(counts, F.count_if(F.col("id") >= limit).alias("large")).where("id < 0")
+        rows.join(spark.range(5).hint("merge"), "id").groupBy("id").count().collect()
+        return counts
+
+    # Nothing comes of the counted rows, so Spark drops their step once it has run.
+    assert extracts.any_counted(counted(5), "large")
+    kept = Observation()
+    spark.range(10).observe(kept, F.count_if(F.col("id") >= 10).alias("large")).collect()
+    assert not extracts.any_counted(kept, "large")
