profile_csv_extract_job: read and clean the extract once for all reports

Symptom: The profiling job read, parsed and cleaned its extract again for the cleaned rows, the column summary, the cached columns and twice for the sorted rows.
Evidence: Five scans with the same parsing and cleaning steps, besides the one that counts quotes. 450,000 incidents: 3,489,116 rows read, 3502 task seconds and 3092 CPU seconds a GB.
Fix: The cleaned rows are kept on the executors' disks while the job runs, and every output is made from them. Memory still holds only the columns that reports count.
Effect: at 1 GB of input CPU 908 -> 618 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 6.22 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3764 -> 2250 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 62.71 -> 37.38 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 779 -> 621 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 6.22 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -112,13 +112,15 @@ def profile_extract(extract: DataFrame, target: str) -> DataFrame:
 
     ``target`` gets ``clean`` (CSV; the job fails if it exists), ``correlation_matrix``
     (one labelled CSV, replaced) and ``reports/<name>`` (Parquet, replaced).  Returns the
-    cleaned rows.  The columns that reports count are cached; the long notes are not.
+    cleaned rows.  While the job runs they are kept on disk, so the extract is read and cleaned
+    once; only the columns that reports count are cached in memory, not the long notes.
     Reports are independent Spark jobs and run a few at a time.
     """
-    whole = cleaning.clean_incidents(extract)
-    csv_io.write_csv(whole, f"{target}/clean")
-    clean = whole.drop("notes", "source", "date").persist(StorageLevel.MEMORY_AND_DISK)
+    whole = cleaning.clean_incidents(extract).persist(StorageLevel.DISK_ONLY)
+    clean = whole.drop("notes", "source", "date")
     try:
+        csv_io.write_csv(whole, f"{target}/clean")
+        clean.persist(StorageLevel.MEMORY_AND_DISK)
         matrix = distributions.correlation_matrix(clean).persist(StorageLevel.MEMORY_AND_DISK)
         tables = {name: getattr(reports, name)(clean) for name in SUMMARY_REPORTS} | {
             "describe_columns": reports.describe_columns(whole, [c for c in whole.columns if c != "month"]),
@@ -138,6 +140,7 @@ def profile_extract(extract: DataFrame, target: str) -> DataFrame:
         matrix.unpersist()
     finally:
         clean.unpersist()
+        whole.unpersist()
     return whole
 
 

@@ -73,3 +73,28 @@ def test_profile_of_a_csv_extract(spark):
     assert [v for (report, item, _), v in got.items() if (report, item) == ("attacks_by_region", None)] == [1.0]
     with pytest.raises(AnalysisException):
         exports.profile_csv_extract(spark, f"{folder}/in", f"{folder}/out")
+
+
+def test_profiling_reads_each_row_of_the_extract_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    row = (1, "2001", "2001-02-03", "Aland", "North", "Bombing", "1", "2", "3", "desk", "note")
+    # The same row twice, an unreadable year, and rows without an id or a country.
+    rows = [row, row, (2, "x", *row[2:]), (None, *row[1:]), (3, *row[1:3], None, *row[4:])]
+    extract = spark.createDataFrame(rows, csv_io.DIGEST_SCHEMA).mapInArrow(counted, csv_io.DIGEST_SCHEMA)
+    target = tempfile.mkdtemp(prefix="profile-")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    clean = exports.profile_extract(extract, target)
+    assert seen.value == len(rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+    assert sorted((r.incident_id or 0, r.year or 0) for r in clean.collect()) == [(0, 2001), (1, 2001), (1, 2001), (2, 0)]
+    assert sorted(map(str, spark.read.parquet(f"{target}/reports/sort_rows").collect())) == sorted(map(str, clean.collect()))
+    with pytest.raises(AnalysisException):
+        exports.profile_extract(extract, target)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
